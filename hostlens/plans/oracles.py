@@ -42,8 +42,18 @@ def oracle_sql(name: str) -> str:
                 order.append(dep)
 
     visit(name)
-    body = _text(name).strip().rstrip(";")
+    body = _statement(name)
     if not order:
         return body
-    ctes = ",\n".join(f"{d} AS (\n{_text(d).strip().rstrip(';')}\n)" for d in order)
+    ctes = ",\n".join(f"{d} AS (\n{_statement(d)}\n)" for d in order)
+    if body[:4].upper() == "WITH":
+        return f"WITH {ctes},\n{body[4:].lstrip()}"
     return f"WITH {ctes}\n{body}"
+
+
+def _statement(name: str) -> str:
+    """The statement without its leading comment lines or trailing semicolon."""
+    lines = _text(name).strip().splitlines()
+    while lines and lines[0].startswith("--"):
+        lines.pop(0)
+    return "\n".join(lines).strip().rstrip(";")

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hostlens.config import DEFAULTS, Params
+from hostlens.plans import affinity, generation, weekly
 from hostlens.plans import shortlist as sl
 from hostlens.sources.tables import Sources
 
@@ -93,3 +94,58 @@ def top_loyal_hosts(spark: SparkSession, root: str, params: Params = DEFAULTS) -
 
 def host_activity_buckets(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
     return sl.host_activity_buckets(Sources(spark, root), params)
+
+
+# ------------------------------------------------------------ weekly affinity
+
+
+def weekly_affinity_fact(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
+    return affinity.weekly_affinity_fact(Sources(spark, root), params)
+
+
+def weekly_viewer_buckets(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
+    return weekly.weekly_viewer_buckets(weekly_affinity_fact(spark, root, params), params)
+
+
+def weekly_engagement_cube(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
+    return weekly.weekly_engagement_cube(weekly_affinity_fact(spark, root, params), params)
+
+
+def weekly_segment_cube(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
+    return weekly.weekly_segment_cube(weekly_affinity_fact(spark, root, params), params)
+
+
+def show_viewer_pair_counts(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
+    return weekly.show_viewer_pair_counts(weekly_affinity_fact(spark, root, params))
+
+
+# ------------------------------------------------------------ generation affinity
+
+
+def monthly_affinity_fact(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
+    return affinity.monthly_affinity_fact(Sources(spark, root), params)
+
+
+def monthly_pair_depth(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
+    return generation.monthly_pair_depth(monthly_affinity_fact(spark, root, params))
+
+
+def generation_affinity_fact(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
+    src = Sources(spark, root)
+    return generation.generation_affinity_fact(affinity.monthly_affinity_fact(src, params), src.user_generations)
+
+
+def host_generation_cube(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
+    return generation.host_generation_cube(generation_affinity_fact(spark, root, params), params)
+
+
+def generation_pair_cube(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
+    return generation.generation_pair_cube(generation_affinity_fact(spark, root, params), params)
+
+
+def generation_depth_cube(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
+    return generation.generation_depth_cube(generation_affinity_fact(spark, root, params), params)
+
+
+def generation_viewer_segment_cube(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
+    return generation.generation_viewer_segment_cube(generation_affinity_fact(spark, root, params), params)
