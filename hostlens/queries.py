@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hostlens.config import DEFAULTS, Params
-from hostlens.plans import affinity, generation, weekly
+from hostlens.plans import affinity, generation, parts, weekly
 from hostlens.plans import shortlist as sl
 from hostlens.sources.tables import Sources
 
@@ -149,3 +149,62 @@ def generation_depth_cube(spark: SparkSession, root: str, params: Params = DEFAU
 
 def generation_viewer_segment_cube(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
     return generation.generation_viewer_segment_cube(generation_affinity_fact(spark, root, params), params)
+
+
+# ------------------------------------------------------------ building blocks
+
+
+def show_silent_flags(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
+    return parts.show_silent_flags(Sources(spark, root))
+
+
+def view_engagement_flags(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
+    return parts.view_engagement_flags(Sources(spark, root), params)
+
+
+def show_period_labels(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
+    return parts.show_period_labels(Sources(spark, root))
+
+
+def visit_rank_by_time(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
+    return parts.visit_rank_by_time(Sources(spark, root))
+
+
+def visit_rank_by_week(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
+    return parts.visit_rank_by_week(Sources(spark, root))
+
+
+def visit_depth_buckets(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
+    return parts.visit_depth_buckets(Sources(spark, root))
+
+
+def trailing_month_shows(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
+    return parts.trailing_month_shows(Sources(spark, root), params)
+
+
+def host_segment_at_week_start(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
+    return parts.host_segment_at_period_start(Sources(spark, root), params, "week")
+
+
+def host_segment_at_month_start(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
+    return parts.host_segment_at_period_start(Sources(spark, root), params, "month")
+
+
+def viewer_follow_flags(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
+    return parts.viewer_follow_flags(Sources(spark, root))
+
+
+def show_giveaway_flags(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
+    return parts.show_giveaway_flags(Sources(spark, root))
+
+
+def viewer_show_orders(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
+    return parts.viewer_show_orders(Sources(spark, root))
+
+
+def show_sales_rollup(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
+    return parts.show_sales_rollup(Sources(spark, root))
+
+
+def order_values(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
+    return parts.order_values(Sources(spark, root))
