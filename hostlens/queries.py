@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hostlens.config import DEFAULTS, Params
-from hostlens.plans import affinity, generation, parts, weekly
+from hostlens.plans import affinity, audience, generation, parts, propensity, segment_history, weekly
 from hostlens.plans import shortlist as sl
 from hostlens.sources.tables import Sources
 
@@ -208,3 +208,38 @@ def show_sales_rollup(spark: SparkSession, root: str, params: Params = DEFAULTS)
 
 def order_values(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
     return parts.order_values(Sources(spark, root))
+
+
+# ------------------------------------------------------------ audience checks
+
+
+def viewer_count_reconciliation(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
+    return audience.viewer_count_reconciliation(Sources(spark, root))
+
+
+def order_attribution_gap(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
+    return audience.order_attribution_gap(Sources(spark, root))
+
+
+def viewer_retention_cohorts(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
+    return audience.viewer_retention_cohorts(Sources(spark, root))
+
+
+def follower_buyer_summary(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
+    return audience.follower_buyer_summary(monthly_affinity_fact(spark, root, params))
+
+
+def approx_host_audience(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
+    return audience.approx_host_audience(Sources(spark, root), params)
+
+
+def approx_weekly_engagement_cube(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
+    return audience.approx_weekly_engagement_cube(weekly_affinity_fact(spark, root, params), params)
+
+
+def segment_interval_coalescing(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
+    return segment_history.segment_interval_coalescing(Sources(spark, root).user_segments)
+
+
+def repeat_visit_propensity(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
+    return propensity.repeat_visit_propensity(Sources(spark, root), params.month)
