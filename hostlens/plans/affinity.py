@@ -100,20 +100,27 @@ def enriched_shows(src: Sources, p: Params, grain: str) -> DataFrame:
     )
 
 
-def affinity_fact(src: Sources, p: Params = DEFAULTS, grain: str = "week") -> DataFrame:
+def affinity_fact(src: Sources, p: Params = DEFAULTS, grain: str = "week", pairs: DataFrame | None = None) -> DataFrame:
     """The weekly (``grain="week"``) or monthly (``grain="month"``) fact.
 
     Weekly: every show, started or not; a show without views keeps one row
     with a NULL viewer; the rank orders by start week (NULL last).
     Monthly: shows of the trailing complete months with known viewers only;
     the rank orders by start time within that window.
+
+    ``pairs`` (viewer_id, creator_id; NULL viewers allowed) restricts the
+    result to those pairs' rows.  The rank partitions by pair, so the rows
+    are exactly those of the full fact.
     """
-    pairs = view_engagement(src.show_views, p.engaged_minutes)
+    view_pairs = view_engagement(src.show_views, p.engaged_minutes)
     if grain == "month":
-        pairs = pairs.where(F.col("viewer_id").isNotNull())
-    pairs = attribute_orders(pairs, orders_per_show_buyer(src.show_orders))
+        view_pairs = view_pairs.where(F.col("viewer_id").isNotNull())
+    view_pairs = attribute_orders(view_pairs, orders_per_show_buyer(src.show_orders))
     shows = enriched_shows(src, p, grain)
-    rows = with_views(shows, pairs, keep_empty_shows=(grain == "week"))
+    rows = with_views(shows, view_pairs, keep_empty_shows=(grain == "week"))
+    if pairs is not None:
+        same = rows["viewer_id"].eqNullSafe(pairs["viewer_id"]) & (rows["creator_id"] == pairs["creator_id"])
+        rows = rows.join(pairs, same, "left_semi")
     rows = rows.join(follower_pairs(src.host_follows), ["viewer_id", "creator_id"], "left")
     rows = explode_engagement(rows).withColumn("is_a_follower", present_flag("_follows"))
     # Rows of an empty show have no order data: zero totals and "no".

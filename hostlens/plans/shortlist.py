@@ -298,6 +298,10 @@ class Shortlist:
         self.src, self.p = src, p
         self._cache: dict[str, DataFrame] = {}
 
+    def pin(self, name: str, df: DataFrame) -> None:
+        """Use ``df`` (for example the stored copy) as table ``name`` from now on."""
+        self._cache[name] = df
+
     def _get(self, name, build):
         if name not in self._cache:
             self._cache[name] = build()

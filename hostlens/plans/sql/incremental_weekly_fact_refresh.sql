@@ -1,0 +1,3 @@
+-- uses: weekly_affinity_fact
+-- The job returns exactly the rows of weekly_affinity_fact.
+SELECT * FROM weekly_affinity_fact

@@ -1,0 +1,2 @@
+-- One row per distinct order id with all its columns as in the source.
+SELECT DISTINCT * FROM show_orders

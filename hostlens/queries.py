@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hostlens.config import DEFAULTS, Params
-from hostlens.plans import affinity, audience, generation, parts, propensity, segment_history, weekly
+from hostlens.plans import affinity, audience, generation, incremental, jobs, parts, propensity, segment_history, weekly
 from hostlens.plans import shortlist as sl
 from hostlens.sources.tables import Sources
 
@@ -243,3 +243,26 @@ def segment_interval_coalescing(spark: SparkSession, root: str, params: Params =
 
 def repeat_visit_propensity(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
     return propensity.repeat_visit_propensity(Sources(spark, root), params.month)
+
+
+# ------------------------------------------------------------ jobs and maintenance
+
+
+def host_shortlist_job(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
+    return jobs.host_shortlist_job(spark, root, p=params)
+
+
+def weekly_affinity_job(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
+    return jobs.weekly_affinity_job(spark, root, p=params)
+
+
+def generation_affinity_job(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
+    return jobs.generation_affinity_job(spark, root, p=params)
+
+
+def order_upsert_merge(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
+    return incremental.order_upsert_merge(spark, root)
+
+
+def incremental_weekly_fact_refresh(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
+    return incremental.incremental_weekly_fact_refresh(spark, root, p=params)
