@@ -15,6 +15,7 @@ from hostlens.config import DEFAULTS, Params
 from hostlens.plans import affinity, audience, generation, incremental, jobs, parts, propensity, segment_history, weekly
 from hostlens.plans import shortlist as sl
 from hostlens.sources.tables import Sources
+from hostlens.streaming import streams
 
 
 def _shortlist(spark: SparkSession, root: str, params: Params) -> sl.Shortlist:
@@ -266,3 +267,18 @@ def order_upsert_merge(spark: SparkSession, root: str, params: Params = DEFAULTS
 
 def incremental_weekly_fact_refresh(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
     return incremental.incremental_weekly_fact_refresh(spark, root, p=params)
+
+
+# ------------------------------------------------------------ streams
+
+
+def streaming_show_audience(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
+    folder = incremental.run_folder(spark, "streaming_show_audience", root)
+    views = streams.file_stream(spark, streams.single_file_glob(root, "show_views"), "show_views")
+    return streams.show_audience_stream(spark, views, folder)
+
+
+def streaming_host_weekly_sales(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
+    folder = incremental.run_folder(spark, "streaming_host_weekly_sales", root)
+    orders = streams.file_stream(spark, streams.single_file_glob(root, "show_orders"), "show_orders")
+    return streams.host_weekly_sales_stream(spark, orders, Sources(spark, root).live_shows, folder)
