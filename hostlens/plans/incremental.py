@@ -1,10 +1,11 @@
 """Incremental maintenance of stored tables.
 
-* :func:`order_upsert_merge` applies order batches to a stored orders table
-  keyed by order id: a new id is inserted, a known one replaced, and applying
-  a batch twice changes nothing.
-* :func:`incremental_weekly_fact_refresh` brings a stored weekly fact up to
-  date with newly arrived view and order rows without rebuilding it.
+* :func:`upsert_orders` applies order batches to a stored orders table keyed
+  by order id: a new id is inserted, a known one replaced, and applying a
+  batch twice changes nothing.
+* :func:`build_weekly_fact` stores the weekly fact once, and
+  :func:`refresh_weekly_fact` brings it up to date with newly arrived view
+  and order rows without rebuilding it.
 
 The refresh is exact because every fact row belongs to one (viewer, host)
 pair and depends only on that pair's views and orders plus show-level data:
@@ -46,7 +47,8 @@ def run_folder(spark: SparkSession, job: str, root: str, store_root: str | None
 
 
 def apply_order_batch(spark: SparkSession, path: str, batch: DataFrame) -> None:
-    """Upsert one batch of orders into the table at ``path``."""
+    """Upsert one batch of orders into the table at ``path``, creating the
+    table on the first batch."""
     rows = batch.select(*SCHEMAS["show_orders"].fieldNames()).dropDuplicates(["order_id"])
     if not table_exists(spark, path):
         write_bucketed(rows, path, ["order_id"], ORDER_BUCKETS)
@@ -54,25 +56,11 @@ def apply_order_batch(spark: SparkSession, path: str, batch: DataFrame) -> None:
     replace_keys(spark, path, rows, rows, ["order_id"], ["order_id"], ORDER_BUCKETS)
 
 
-def order_batches(orders: DataFrame, months: list[str]) -> list[DataFrame]:
-    """The orders split into one batch per month of ``created_at``."""
-    label = F.date_format("created_at", "yyyy-MM")
-    return [orders.where(label == F.lit(m)) for m in months]
-
-
-def order_upsert_merge(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
-    """Applies the orders month by month (then the last month again) to a
-    fresh stored table and returns the stored rows."""
-    orders = Sources(spark, root).show_orders
-    path = run_folder(spark, "order_upsert_merge", root, store_root) + "/orders"
-    months = sorted(
-        r[0] for r in orders.select(F.date_format("created_at", "yyyy-MM")).distinct().collect() if r[0]
-    )
-    batches = order_batches(orders, months)
-    if not batches:
-        return orders.limit(0)
-    write_bucketed(batches[0].dropDuplicates(["order_id"]), path, ["order_id"], ORDER_BUCKETS)
-    for batch in batches[1:] + batches[-1:]:
+def upsert_orders(spark: SparkSession, path: str, batches: list[DataFrame]) -> DataFrame:
+    """Apply ``batches`` in order to the stored orders table at ``path`` and
+    return the stored rows: one per order id, from the latest batch that
+    carried it."""
+    for batch in batches:
         apply_order_batch(spark, path, batch)
     return read_bucketed(spark, path, SCHEMAS["show_orders"])
 
@@ -80,18 +68,6 @@ def order_upsert_merge(spark: SparkSession, root: str, store_root: str | None =
 # ---------------------------------------------------------------- weekly fact
 
 
-def split_by_position(df: DataFrame, fraction: float) -> tuple[DataFrame, DataFrame]:
-    """Rows in the first ``fraction`` of each file, and the rest.
-
-    Uses the Parquet row position, so late rows appended at the end of a
-    file fall in the second part."""
-    pos = df.select("*", F.col("_metadata.row_index").alias("_row"), F.col("_metadata.file_path").alias("_file"))
-    sizes = pos.groupBy("_file").agg(F.count(F.lit(1)).alias("_rows"))
-    tagged = pos.join(F.broadcast(sizes), "_file").withColumn("_early", F.col("_row") < F.col("_rows") * fraction)
-    cols = df.columns
-    return tagged.where("_early").select(*cols), tagged.where(~F.col("_early")).select(*cols)
-
-
 def affected_pairs(src: Sources, new_views: DataFrame, new_orders: DataFrame) -> DataFrame:
     """(viewer_id, creator_id) pairs whose fact rows new input can change."""
     shows = src.live_shows.select("show_id", "creator_id")
@@ -120,16 +96,14 @@ def refresh_weekly_fact(
     replace_keys(spark, path, rows, pairs, ["viewer_id", "creator_id"], ["creator_id"], FACT_BUCKETS)
 
 
-def incremental_weekly_fact_refresh(
-    spark: SparkSession, root: str, store_root: str | None = None, p: Params = DEFAULTS, fraction: float = 0.9
-) -> DataFrame:
-    """Builds the stored fact from the earlier rows of views and orders, then
-    merges in the remaining rows; the result equals a full rebuild."""
-    src = Sources(spark, root)
-    early_views, late_views = split_by_position(src.show_views, fraction)
-    early_orders, late_orders = split_by_position(src.show_orders, fraction)
-    path = run_folder(spark, "incremental_weekly_fact_refresh", root, store_root) + "/weekly_affinity_fact"
-    first = affinity_fact(src.replace(show_views=early_views, show_orders=early_orders), p, "week")
-    write_bucketed(first, path, ["creator_id"], FACT_BUCKETS)
-    refresh_weekly_fact(spark, path, src, late_views, late_orders, p)
-    return read_bucketed(spark, path, first.schema)
+def build_weekly_fact(spark: SparkSession, path: str, src: Sources, p: Params = DEFAULTS) -> DataFrame:
+    """Store the weekly fact of ``src`` in full at ``path``, bucketed by host
+    so that later refreshes rewrite only the buckets they touch."""
+    fact = affinity_fact(src, p, "week")
+    write_bucketed(fact, path, ["creator_id"], FACT_BUCKETS)
+    return read_bucketed(spark, path, fact.schema)
+
+
+def stored_weekly_fact(spark: SparkSession, path: str, src: Sources, p: Params = DEFAULTS) -> DataFrame:
+    """The stored weekly fact at ``path`` with its declared columns."""
+    return read_bucketed(spark, path, affinity_fact(src, p, "week").schema)

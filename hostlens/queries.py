@@ -261,14 +261,6 @@ def generation_affinity_job(spark: SparkSession, root: str, params: Params = DEF
     return jobs.generation_affinity_job(spark, root, p=params)
 
 
-def order_upsert_merge(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
-    return incremental.order_upsert_merge(spark, root)
-
-
-def incremental_weekly_fact_refresh(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
-    return incremental.incremental_weekly_fact_refresh(spark, root, p=params)
-
-
 # ------------------------------------------------------------ streams
 
 

@@ -49,10 +49,15 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "hostl
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; a new local one only when unset."""
+    """The session's checkpoint folder.
+
+    A cluster must name a shared folder in ``spark.checkpoint.dir``; only a
+    local session without one gets a new folder on this machine."""
     current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if current:
         return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("spark.checkpoint.dir is not set; name a folder that every executor can reach")
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     spark.sparkContext.setCheckpointDir(folder)
     return spark.sparkContext.getCheckpointDir()

@@ -7,8 +7,6 @@ import pytest
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
-from hostlens.session import local_session  # noqa: E402
-
 
 def data_dir(name: str) -> str:
     """A data folder below TEST_DATA_DIR (sf0.001, sf0.01, sf0.1, odd)."""
@@ -17,6 +15,8 @@ def data_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    from hostlens.session import local_session
+
     session = local_session(cores=8, shuffle_partitions=8, app="hostlens-tests")
     yield session
     session.stop()
