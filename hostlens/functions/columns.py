@@ -152,6 +152,12 @@ def cents_to_money(cents: Column) -> Column:
     return (cents.cast("decimal(38,0)") * F.lit(CENT)).cast(MONEY)
 
 
+def money_to_cents(money: Column) -> Column:
+    """Whole cents of an exact money amount (NULL as 0), as a long; sums of
+    longs stay in compact arithmetic, unlike sums of wide decimals."""
+    return (F.coalesce(money, F.lit(0)) * F.lit(100)).cast("long")
+
+
 def zero(col: Column | str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     return F.coalesce(c, F.lit(0))

@@ -39,6 +39,9 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "hostl
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
+        # Small local inputs: keep post-shuffle stages spread over every core
+        # instead of merging them into a few 1 MB partitions.
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k")
     )
     for k, v in {**CLUSTER_SETTINGS, **conf}.items():
         builder = builder.config(k, v)

@@ -98,11 +98,26 @@ def check_schema(name: str, actual: T.StructType) -> None:
         )
 
 
+# Tables whose file footers already passed the schema check, keyed by table
+# name and the exact list of files read.  Parquet files are immutable, so the
+# same list of files has the same schema; new or rewritten data lists new
+# files and is checked again.
+_CHECKED: set[tuple[str, tuple[str, ...]]] = set()
+
+
 def read_table(spark: SparkSession, root: str, name: str, validate: bool = True) -> DataFrame:
-    """Read one raw table from ``root/<name>.parquet`` with its declared schema."""
-    df = spark.read.parquet(table_path(root, name))
+    """Read one raw table from ``root/<name>.parquet`` with its declared schema.
+
+    The frame is read with the declared schema, so no schema-inference job
+    runs for it; with ``validate`` the files' own schema is checked once per
+    set of files before any work starts."""
+    path = table_path(root, name)
+    df = spark.read.schema(SCHEMAS[name]).parquet(path)
     if validate:
-        check_schema(name, df.schema)
+        files = (name, tuple(sorted(df.inputFiles())))
+        if files not in _CHECKED:
+            check_schema(name, spark.read.parquet(path).schema)
+            _CHECKED.add(files)
     return df
 
 
