@@ -136,23 +136,27 @@ def host_viewer_depth(visits: DataFrame) -> DataFrame:
 
 
 def host_show_recency(src: Sources, p: Params = DEFAULTS) -> DataFrame:
-    """Latest eligible show start and number of eligible shows per host."""
+    """Latest eligible show start and number of eligible shows per host
+    (show ids are unique, so counting rows counts shows)."""
     return (
         eligible_shows(src, p)
         .groupBy("creator_id")
         .agg(
             F.max("start_at").alias("latest_live_show_start_at"),
-            F.count_distinct("show_id").alias("count_live_shows"),
+            F.count("show_id").alias("count_live_shows"),
         )
     )
 
 
 def host_loyalty(depth: DataFrame, recency: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Per host and snapshot segment: all viewers, and those at depth 1,
-    above 5 and above 20 visits.  NULL viewers never count."""
+    above 5 and above 20 visits.  NULL viewers never count.
+
+    ``depth`` holds one row per host and viewer, so a plain count is the
+    distinct count, without the extra shuffle of a distinct aggregate."""
     d = F.col("max_no_of_shows_viewed")
     counts = depth.groupBy("creator_id", "live_show_host_activated_at").agg(
-        F.count_distinct("viewer_id").alias("viewer_count"),
+        F.count("viewer_id").alias("viewer_count"),
         F.count(F.when(d == 1, F.col("viewer_id"))).alias("new_viewer_to_the_host"),
         F.count(F.when(d > 5, F.col("viewer_id"))).alias("viewer_viewed_5th_plus_show_of_the_host"),
         F.count(F.when(d > 20, F.col("viewer_id"))).alias("viewer_viewed_20th_plus_show_of_the_host"),
