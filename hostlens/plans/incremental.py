@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostlens.config import DEFAULTS, Params
@@ -32,10 +32,16 @@ from hostlens.plans.affinity import affinity_fact
 from hostlens.sources.store import default_store_root
 from hostlens.sources.tables import SCHEMAS, Sources
 
-ORDER_BUCKETS = 64
 FACT_BUCKETS = 64
 
 
+def order_month() -> Column:
+    """The stored orders are laid out by creation month (yyyyMM).  Repeated
+    rows of an order are copies, so an order never changes month, and a batch
+    of recent orders rewrites only the months it carries."""
+    return F.year("created_at") * 100 + F.month("created_at")
+
+
 def run_folder(spark: SparkSession, job: str, root: str, store_root: str | None = None) -> str:
     """A store folder for one job over one source folder."""
     base = (store_root or default_store_root(spark)).rstrip("/")
@@ -51,9 +57,9 @@ def apply_order_batch(spark: SparkSession, path: str, batch: DataFrame) -> None:
     table on the first batch."""
     rows = batch.select(*SCHEMAS["show_orders"].fieldNames()).dropDuplicates(["order_id"])
     if not table_exists(spark, path):
-        write_bucketed(rows, path, ["order_id"], ORDER_BUCKETS)
+        write_bucketed(rows, path, order_month(), buckets=0)
         return
-    replace_keys(spark, path, rows, rows, ["order_id"], ["order_id"], ORDER_BUCKETS)
+    replace_keys(spark, path, rows, rows, ["order_id"], order_month(), buckets=0)
 
 
 def upsert_orders(spark: SparkSession, path: str, batches: list[DataFrame]) -> DataFrame:
