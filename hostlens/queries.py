@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hostlens.config import DEFAULTS, Params
-from hostlens.plans import affinity, audience, generation, incremental, jobs, parts, propensity, segment_history, weekly
+from hostlens.plans import (
+    activity, affinity, audience, generation, incremental, jobs, parts, propensity, segment_history, weekly,
+)
 from hostlens.plans import shortlist as sl
 from hostlens.sources.tables import Sources
 from hostlens.streaming import streams
@@ -242,6 +244,10 @@ def segment_interval_coalescing(spark: SparkSession, root: str, params: Params =
     return segment_history.segment_interval_coalescing(Sources(spark, root).user_segments)
 
 
+def host_activity_retention(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
+    return activity.host_activity_retention(Sources(spark, root).live_shows)
+
+
 def repeat_visit_propensity(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
     return propensity.repeat_visit_propensity(Sources(spark, root), params.month)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hostlens.config import DEFAULTS
 from hostlens.functions.columns import DEPTH_LABELS, bucket
-from hostlens.plans import affinity, generation, parts, shortlist, weekly
+from hostlens.plans import activity, affinity, generation, parts, shortlist, weekly
 
 HOST = 10
 HOST_MILESTONE = {"user_id": HOST, "live_show_host_activated_at": ts("2024-05-01 00:00:00"),
@@ -196,3 +196,15 @@ def test_viewer_of_two_hosts(spark):
         "show_start_week = '2025-02-09' AND is_engaged_viewer = 'All' AND is_giveaway_show = 'All'")
     got = dict(rows(cube, "repeat_host_viewer_bucket", "total_unique_viewers"))
     assert got == {"new_viewer_to_host": 1, "viewed_atleast_5_to_20_shows_of_theirs": 1, "All": 1}
+
+
+def test_host_activity_retention_across_year_and_gap(spark):
+    src = sources(spark, live_shows=[
+        show(1, 10, "2024-12-30 20:00:00"), show(2, 10, "2025-01-02 20:00:00"),
+        show(3, 11, "2024-10-05 20:00:00"), show(4, 11, "2024-12-05 20:00:00"),
+        show(5, 12, "2024-11-05 20:00:00", title="SiLeNt auction"), show(6, 12, "2024-12-06 20:00:00"),
+        show(7, 13, None), show(8, 11, "2024-12-20 20:00:00", type_="silent"),
+    ])
+    got = rows(activity.host_activity_retention(src.live_shows), "show_month", "active_hosts", "returning_hosts",
+               "new_or_back_hosts")
+    assert got == [("2024-10", 1, 0, 1), ("2024-12", 3, 0, 3), ("2025-01", 1, 1, 0)]
