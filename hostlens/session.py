@@ -9,7 +9,14 @@ matter to the jobs and should be present there too:
   measured size is below it, with a sort-merge join otherwise;
 * session time zone UTC (the data is zone-less, but literals are not);
 * ``spark.checkpoint.dir`` on shared storage, below which derived tables are
-  stored.
+  stored;
+* file splits and post-shuffle partitions of about 256 MB, so a task's share
+  of the view rows fits an executor's memory without spilling, and AQE
+  merging partitions toward that size rather than toward one per core.
+
+``spark.sql.shuffle.partitions`` is left to the cluster: set it to about the
+bytes of the largest shuffle (the view rows) divided by 256 MB -- some
+40,000 for 10 TB of views -- and AQE merges the small shuffles down.
 
 :func:`local_session` builds such a session for tests and local runs.
 """
@@ -27,6 +34,16 @@ CLUSTER_SETTINGS = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.files.maxPartitionBytes": "256MB",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256MB",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+}
+
+# A local session works on small inputs with few cores: merge post-shuffle
+# partitions only down to 64 KB and keep every core busy.
+LOCAL_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
 }
 
 
@@ -39,11 +56,8 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "hostl
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
-        # Small local inputs: keep post-shuffle stages spread over every core
-        # instead of merging them into a few 1 MB partitions.
-        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k")
     )
-    for k, v in {**CLUSTER_SETTINGS, **conf}.items():
+    for k, v in {**CLUSTER_SETTINGS, **LOCAL_SETTINGS, **conf}.items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
