@@ -1,4 +1,5 @@
-"""Host activity from month to month: who keeps running live shows.
+"""Host activity over time: who keeps running live shows, and whether
+giveaway entrants come back to buy.
 
 Per calendar month: hosts who ran at least one started live (non-silent)
 show, and how many of them had also run one in the month before (returning)
@@ -13,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hostlens.functions.columns import silent_test
+from hostlens.functions.columns import silent_test, week_start
+from hostlens.operators.orders import distinct_orders
 
 
 def host_activity_retention(shows: DataFrame) -> DataFrame:
@@ -37,3 +39,49 @@ def host_activity_retention(shows: DataFrame) -> DataFrame:
                 "new_or_back_hosts")
         .orderBy("show_month")
     )
+
+
+def giveaway_conversion(src_views: DataFrame, shows: DataFrame, orders: DataFrame, weeks_after: int = 4) -> DataFrame:
+    """Per host and show week: viewers who entered a giveaway in the host's
+    shows that week, and how many of them paid for an order (positive sales)
+    in the host's shows of that week or the ``weeks_after`` weeks after.
+
+    Entrants and paying buyers are first reduced to one row per (host,
+    viewer, week); the conversion test is an equi-join on (host, viewer)
+    with a week-range condition, so a hot host spreads over its viewers.
+
+    Columns: creator_id, show_start_week (yyyy-MM-dd), giveaway_entrants,
+    converted_entrants.
+    """
+    started = shows.where(F.col("start_at").isNotNull()).select(
+        "show_id", "creator_id", week_start("start_at").alias("_week")
+    )
+    entrants = (
+        src_views.where(F.col("viewer_id").isNotNull() & (F.col("show_giveaways_entered_clicks") > 0))
+        .select("show_id", "viewer_id")
+        .join(started, "show_id", "inner")
+        .select("creator_id", "viewer_id", "_week")
+        .distinct()
+    )
+    buys = (
+        distinct_orders(orders)
+        .where(F.col("order_gmv_usd") > 0)
+        .select("show_id", F.col("buyer_id").alias("viewer_id"))
+        .join(started, "show_id", "inner")
+        .select("creator_id", "viewer_id", F.col("_week").alias("_buy_week"))
+        .distinct()
+    )
+    later = (F.col("_buy_week") >= F.col("_week")) & (F.col("_buy_week") <= F.date_add("_week", 7 * weeks_after))
+    converted = entrants.join(buys, ["creator_id", "viewer_id"], "inner").where(later).select(
+        "creator_id", "viewer_id", "_week"
+    ).distinct().withColumn("_converted", F.lit(True))
+    return (
+        entrants.join(converted, ["creator_id", "viewer_id", "_week"], "left")
+        .groupBy("creator_id", "_week")
+        .agg(
+            F.count(F.lit(1)).alias("giveaway_entrants"),
+            F.count(F.when(F.col("_converted"), F.lit(1))).alias("converted_entrants"),
+        )
+        .select("creator_id", F.col("_week").cast("string").alias("show_start_week"), "giveaway_entrants",
+                "converted_entrants")
+    )

@@ -248,6 +248,11 @@ def host_activity_retention(spark: SparkSession, root: str, params: Params = DEF
     return activity.host_activity_retention(Sources(spark, root).live_shows)
 
 
+def giveaway_conversion(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
+    src = Sources(spark, root)
+    return activity.giveaway_conversion(src.show_views, src.live_shows, src.show_orders)
+
+
 def repeat_visit_propensity(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
     return propensity.repeat_visit_propensity(Sources(spark, root), params.month)
 

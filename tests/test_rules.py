@@ -208,3 +208,24 @@ def test_host_activity_retention_across_year_and_gap(spark):
     got = rows(activity.host_activity_retention(src.live_shows), "show_month", "active_hosts", "returning_hosts",
                "new_or_back_hosts")
     assert got == [("2024-10", 1, 0, 1), ("2024-12", 3, 0, 3), ("2025-01", 1, 1, 0)]
+
+
+def test_giveaway_conversion_window_and_host(spark):
+    src = sources(
+        spark,
+        live_shows=[show(1, HOST, "2025-02-03 20:00:00"), show(2, HOST, "2025-03-03 20:00:00"),
+                    show(3, HOST, "2025-03-10 20:00:00"), show(4, 11, "2025-02-04 20:00:00")],
+        show_views=[view(1, v, HOST, 2.0, show_giveaways_entered_clicks=1) for v in (6, 7, 8, 9)]
+        + [view(1, 5, HOST, 2.0)],
+        show_orders=[
+            (1, 2, 7, 1, 0, 100, ts("2025-03-03 21:00:00")),   # four weeks later: converted
+            (2, 3, 8, 1, 0, 100, ts("2025-03-10 21:00:00")),   # five weeks later: too late
+            (3, 4, 9, 1, 0, 100, ts("2025-02-04 21:00:00")),   # another host's show
+            (4, 2, 6, 1, 1, 0, ts("2025-03-03 21:00:00")),     # giveaway order, no sales
+            (5, 1, 5, 1, 0, 100, ts("2025-02-03 21:00:00")),   # bought but never entered
+        ],
+    )
+    got = activity.giveaway_conversion(src.show_views, src.live_shows, src.show_orders)
+    assert rows(got, "creator_id", "show_start_week", "giveaway_entrants", "converted_entrants") == [
+        (HOST, "2025-02-02", 4, 1)
+    ]
