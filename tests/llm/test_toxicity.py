@@ -17,7 +17,7 @@ def test_held_out_labels(spark, data_root):
 
 # Made-up texts for the test; "grr" stands for abuse.
 def small(spark):
-    docs = [(i, f"plain words about thing{i % 7} " + ("grr you " if i % 4 == 0 else "") + "today", "x") for i in range(400)]
+    docs = [(i, f"plain words about thing{i} " + ("grr you " if i % 4 == 0 else "") + "today", "x") for i in range(400)]
     docs += [(1000, None, None), (1001, "", "x"), (1002, "grr " * 30_000, "x"), (None, "grr", "x"), (4, "grr you again", "x")]
     labels = [(i, int(i % 4 == 0)) for i in range(0, 400, 3)] + [(None, 1), (5, None), (9999, 1)]
     return spark.createDataFrame(docs, "doc_id long, text string, score string"), spark.createDataFrame(labels, "doc_id long, toxic int")
