@@ -13,10 +13,10 @@ in order over the number in either text.  At similarity ``s`` no match can shift
 by more than ``1 - s`` of that number, so the alignment looks at that band only.
 
 Texts with the same words are one text from the start.  In each group that
-agrees in a table, every text is compared with ``LEADERS`` others that are chosen
-anew per table, not with all; as groups differ between tables, the links still
-connect what is similar, while the work stays in proportion to the rows however
-large a group is.
+agrees in a table, every text is compared with ``LEADERS`` others, the first of the
+group in as many random orders, not with all; as groups differ between tables, so
+do their first ones, and the links still connect what is similar, while the work
+stays in proportion to the rows however large a group is.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ SHINGLE = 5
 SIMILARITY = 0.8
 TABLES = 24
 PICKED = 5
-LEADERS = 3
+LEADERS = 5
 SHORT = 30
 AGREED = 10
 
@@ -156,7 +156,7 @@ def candidates(texts: DataFrame) -> DataFrame:
     """Pairs (``a`` < ``b``) to verify, of ``texts`` (``id``, ``size``, ``keys``,
     ``least``)."""
     rows = texts.select("id", F.posexplode("keys").alias("table", "key"))
-    turn = lambda k: F.min(F.struct(F.xxhash64("id", "table", F.lit(k)), "id"))["id"]
+    turn = lambda k: F.min(F.struct(F.xxhash64("id", F.lit(k)), "id"))["id"]
     groups = rows.groupBy("table", "key").agg(F.count("*").alias("n"), F.array_distinct(F.array(*[turn(k) for k in range(LEADERS)])).alias("leaders")).where("n > 1").drop("n")
     pairs = rows.join(groups, ["table", "key"]).select("id", F.explode("leaders").alias("leader")).where("id <> leader")
     pairs = pairs.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()

@@ -37,6 +37,7 @@ from hostlens.session import ensure_checkpoint_dir
 TOKENIZER = "byte_bpe_50k.json"
 END = 2
 GROUP = 1024
+BATCH = 4096
 # How many values a word holds, by selector; each has 60 // n bits.  The last
 # selector is the escape.
 HELD = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1, 1])
@@ -54,7 +55,8 @@ def pack(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         end[-1] = len(values) - GROUP * (groups - 1)
     flat = table.ravel()
     # For each place, the selector that packs most of the values from there on.
-    best, widest = np.full(len(flat), ESCAPE, np.uint8), {1: flat}
+    # (Widths of more than 53 bits may come out one too large, which only costs an escape.)
+    best, widest = np.full(len(flat), ESCAPE, np.uint8), {1: np.frexp(flat.astype(np.float64))[1].astype(np.uint8)}
     for selector in range(ESCAPE - 1, -1, -1):
         n = int(HELD[selector])
         k = max(x for x in widest if x <= n)
@@ -64,7 +66,7 @@ def pack(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             most = np.append(np.maximum(most[:-step], most[step:]), most[-step:])
             k += step
         widest[n] = most
-        best[most < np.uint64(1 << 60 // n)] = selector
+        best[most <= 60 // n] = selector
     at, row, starts = np.zeros(groups, np.int64), np.arange(groups), []
     while len(row):  # one word of every group at a time
         place = row * table.shape[1] + at[row]
@@ -127,13 +129,38 @@ def safe_cuts(data: np.ndarray) -> np.ndarray:
     return cut
 
 
+class ByteLevel:
+    """A byte-level tokenizer of the tokenizers library, for single segments."""
+
+    def __init__(self, path: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.library = Tokenizer.from_file(path)
+        self.whole = [t.content.encode() for t in self.library.get_added_tokens_decoder().values()]
+        # The model knows bytes as printable characters: the printable ones of
+        # Latin-1 as themselves, the others in order from 256 on.
+        own = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        self.letters = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in own)}
+
+    def encode(self, segments: list[bytes]) -> list[tuple[list[int], list[int]]]:
+        """Ids of each segment; their sizes are left at 0."""
+        out = []
+        model = self.library.model
+        for i in range(0, len(segments), BATCH):
+            part = segments[i : i + BATCH]
+            # A word with at most one space before it is never split before the model.
+            words = [s.removeprefix(b" ").decode().isalpha() for s in part]
+            rest = iter(self.library.encode_batch_fast([s.decode() for s, word in zip(part, words, strict=True) if not word], add_special_tokens=False))
+            for s, word in zip(part, words, strict=True):
+                ids = [t.id for t in model.tokenize(s.decode("latin-1").translate(self.letters))] if word else next(rest).ids
+                out.append((ids, [0] * len(ids)))
+        return out
+
+
 @functools.lru_cache(1)
 def encoder(path: str) -> tuple[SegmentEncoder, list[bytes]]:
     """One encoder for all tasks of a worker, and the tokens that it finds whole."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    library = Tokenizer.from_file(path)
-    encode = lambda parts: [(e.ids, [0] * len(e.ids)) for e in library.encode_batch_fast([p.decode() for p in parts], add_special_tokens=False)]
-    return SegmentEncoder(encode), [t.content.encode() for t in library.get_added_tokens_decoder().values()]
+    own = ByteLevel(path)
+    return SegmentEncoder(own.encode), own.whole
 
 
 def encode_texts(path: str, text: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
