@@ -9,11 +9,13 @@ suffixes, cut to that length, in two exchanges.
    Windows side by side with one mark form a chunk.  Chunks travel as hashes: a
    chunk that an earlier document has whole is decided; a chunk whose mark also
    occurs with other surroundings is open; all others have no partner.
-2. *Sorting.*  Each task sorts the suffixes of its open chunks and sends them as
-   runs, front-coded: how many bytes each shares with the one before, and the
-   rest.  A loser tree merges the runs.  It knows each suffix's common prefix
-   with the last one put out, from the coding or from earlier matches, so it
-   never compares these bytes again and sees equal suffixes without a comparison.
+2. *Sorting.*  Each task sorts the suffixes that start at the marks of its open
+   chunks and sends them as runs, front-coded: how many bytes each shares with the
+   one before, and the rest; what a chunk has before its mark goes along.  A loser
+   tree merges the runs.  It knows each suffix's common prefix with the last one
+   put out, from the coding or from earlier matches, and never compares these
+   bytes again.  The prefix that a suffix shares with its neighbours tells which
+   windows around its mark can have a partner at all; these are compared whole.
 
 Copies within a task's texts are decided there and sent once, so a passage that
 many documents share costs one entry per task.
@@ -22,6 +24,9 @@ many documents share costs one entry per task.
 from __future__ import annotations
 
 import hashlib
+import pickle
+import zlib
+from collections import defaultdict
 from collections.abc import Iterator
 from math import ceil
 
@@ -37,15 +42,16 @@ LENGTH = 50
 SEED = 20
 BUCKET_BYTES = 32 << 20  # text whose chunks, or open suffixes, one task sorts
 
-CHUNKS = np.dtype([("mark", "<u8"), ("content", "<u8"), ("doc", "<i8"), ("at", "<i4"), ("size", "u1")])
-RANGES = np.dtype([("at", "<i4"), ("size", "<i4")])
+CHUNKS = np.dtype([("mark", "<u8"), ("content", "<u8"), ("doc", "<i8"), ("at", "<i4"), ("size", "u1"), ("left", "u1")])
+SENT_CHUNKS = np.dtype([("mark", "<u4"), *((n, CHUNKS[n]) for n in CHUNKS.names[1:])])
+RANGES = np.dtype([("at", "<i4"), ("size", "u1"), ("left", "u1")])
 SENT = "bucket int, doc_id long, data binary"
 FOUND = "doc_id long, ranges binary, open binary"
 
 
 def chunks(data: np.ndarray, offsets: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """The chunks of some documents; ``at`` is the first window's place in its
-    document and ``size`` the number of windows."""
+    document, ``size`` the number of windows and ``left`` what comes before the mark."""
     n = len(data) - LENGTH + 1
     if n <= 0:
         return np.empty(0, CHUNKS)
@@ -66,6 +72,7 @@ def chunks(data: np.ndarray, offsets: np.ndarray, ids: np.ndarray) -> np.ndarray
     size = edges[np.searchsorted(edges, first, side="right")] - first
     out = np.empty(len(first), CHUNKS)
     out["mark"], out["doc"], out["at"], out["size"] = seeds[mark[first]], ids[doc[first]], first - offsets[doc[first]], size
+    out["left"] = mark[first] - first
     out["content"] = hash_spans(data, first, first + size + LENGTH - 1)
     return out
 
@@ -93,7 +100,8 @@ def by_document(found: np.ndarray, earlier: np.ndarray, open_: np.ndarray) -> pa
     found, earlier = found[order], earlier[order]
     ids, first = np.unique(found["doc"], return_index=True)
     ranges = np.empty(len(found), RANGES)
-    ranges["at"], ranges["size"] = found["at"], found["size"]
+    for name in RANGES.names:
+        ranges[name] = found[name]
     rows = [(ranges[a:b], earlier[a:b]) for a, b in zip(first, np.append(first[1:], len(found)), strict=True)]
     return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array([r[e].tobytes() for r, e in rows], pa.binary()), pa.array([r[~e].tobytes() for r, e in rows], pa.binary())], ["doc_id", "ranges", "open"])
 
@@ -113,8 +121,11 @@ def sent(rows: list[tuple[int, int | None, bytes]]) -> pa.RecordBatch:
 
 def packed(table: np.ndarray) -> bytes:
     """A table's columns one after another, ids and places as differences, so
-    that the shuffle's compression finds their many equal bytes."""
+    that the shuffle's compression finds their many equal bytes.  Of the marks'
+    hashes the upper half is enough, as the lower one chose the bucket."""
     table = table[np.lexsort((table["at"], table["doc"]))]
+    table["mark"] >>= np.uint64(32)
+    table = table.astype(SENT_CHUNKS)
     parts = [len(table).to_bytes(8, "little")]
     for name in table.dtype.names:
         column = table[name]
@@ -127,18 +138,18 @@ def packed(table: np.ndarray) -> bytes:
 def unpacked(data: bytes) -> np.ndarray:
     n, at = int.from_bytes(data[:8], "little"), 8
     table = np.empty(n, CHUNKS)
-    for name in CHUNKS.names:
-        kind = CHUNKS[name]
+    for name in SENT_CHUNKS.names:
+        kind = SENT_CHUNKS[name]
         column = np.ascontiguousarray(np.frombuffer(data, np.uint8, n * kind.itemsize, at).reshape(kind.itemsize, n).T).view(kind).ravel()
         table[name] = np.cumsum(column, dtype=kind) if name in ("doc", "at") else column
         at += n * kind.itemsize
     return table
 
 
-def merge(runs: list[tuple[list[bytes], list[int]]]) -> Iterator[tuple[int, bool]]:
+def merge(runs: list[tuple[list[bytes], list[int]]]) -> Iterator[tuple[int, int]]:
     """Merge sorted runs of suffixes with the common prefixes of neighbours.
 
-    Yields the run of each suffix in order, and whether it equals the one before."""
+    Yields the run of each suffix in order, and its common prefix with the one before."""
     size = 1 << max(0, len(runs) - 1).bit_length()
     at = [0] * len(runs)
     now = [run[0][0] if run[0] else None for run in runs] + [None] * (size - len(runs))
@@ -153,10 +164,10 @@ def merge(runs: list[tuple[list[bytes], list[int]]]) -> Iterator[tuple[int, bool
             return (b, a) if x is None else (a, b)
         if known[a] != known[b]:  # the longer prefix of the last one comes first
             return (a, b) if known[a] > known[b] else (b, a)
-        i, end = known[a], len(x)
+        i, end = known[a], min(len(x), len(y))
         while i < end and x[i] == y[i]:
             i += 1
-        if i == end or x[i] < y[i]:
+        if i == len(x) or i < end and x[i] < y[i]:
             known[b] = i
             return a, b
         known[a] = i
@@ -165,10 +176,9 @@ def merge(runs: list[tuple[list[bytes], list[int]]]) -> Iterator[tuple[int, bool
     winners = [*[0] * size, *range(size)]
     for node in range(size - 1, 0, -1):
         winners[node], losers[node] = play(winners[2 * node], winners[2 * node + 1])
-    best, started = winners[1] if size > 1 else 0, False
+    best = winners[1] if size > 1 else 0
     while now[best] is not None:
-        yield best, started and known[best] == LENGTH
-        started = True
+        yield best, known[best]
         texts, shared = runs[best]
         at[best] += 1
         if at[best] < len(texts):
@@ -181,14 +191,53 @@ def merge(runs: list[tuple[list[bytes], list[int]]]) -> Iterator[tuple[int, bool
             node >>= 1
 
 
-def suffix_run(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted distinct suffixes, their common prefixes, and each start's entry."""
-    rows = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[starts]
-    texts, entry = np.unique(rows.copy().view(f"S{LENGTH}").ravel(), return_inverse=True)
-    table = np.frombuffer(texts.tobytes(), np.uint8).reshape(-1, LENGTH)
-    same = np.zeros(len(table), np.uint8)
-    same[1:] = np.logical_and.accumulate(table[1:] == table[:-1], axis=1).sum(axis=1)
-    return table, same, entry
+def front_coded(texts: list[bytes]) -> tuple[bytes, bytes]:
+    """How many bytes each text shares with the one before, and the other bytes."""
+    shared, rest, last = bytearray(), [], b""
+    for text in texts:
+        i, end = 0, min(len(text), len(last))
+        while i < end and text[i] == last[i]:
+            i += 1
+        shared.append(i)
+        rest.append(text[i:])
+        last = text
+    return bytes(shared), b"".join(rest)
+
+
+def decoded(shared: bytes, sizes: bytes, rest: bytes) -> list[bytes]:
+    texts, last, at = [], b"", 0
+    for same, size in zip(shared, sizes, strict=True):
+        last = last[:same] + rest[at : at + size - same]
+        at += size - same
+        texts.append(last)
+    return texts
+
+
+def compare_windows(suffixes: list[bytes], common: np.ndarray, before: list[bytes], found: np.ndarray) -> np.ndarray:
+    """Windows that an earlier document has, of chunks in suffix order.
+
+    ``common`` is each suffix's common prefix with the one before it."""
+    reach = np.maximum(common, np.append(common[1:], 0)).astype(np.int64)
+    # A window that starts ``k`` bytes before the mark shares ``LENGTH - k`` after it.
+    least = np.maximum(LENGTH - reach, 0)
+    size = np.clip(found["left"].astype(np.int64) - least + 1, 0, found["size"])
+    text = np.frombuffer(b"".join(x for pair in zip(before, suffixes, strict=True) for x in pair), np.uint8)
+    start = np.append(0, np.cumsum([len(a) + len(b) for a, b in zip(before, suffixes, strict=True)]))[:-1]
+    chunk = np.repeat(np.arange(len(found)), size)
+    step = np.arange(len(chunk)) - np.repeat(np.cumsum(size) - size, size)
+    windows = np.empty(len(chunk), CHUNKS)
+    if len(chunk):
+        rows = np.lib.stride_tricks.sliding_window_view(text, LENGTH)[start[chunk] + step]
+        windows["mark"] = np.unique(rows.copy().view(f"S{LENGTH}").ravel(), return_inverse=True)[1]
+    windows["content"], windows["size"], windows["left"] = 0, 1, 0
+    windows["doc"], windows["at"] = found["doc"][chunk], found["at"][chunk] + step
+    windows, earlier, _ = decide(windows)
+    return windows[earlier]
+
+
+def identified(docs: DataFrame) -> DataFrame:
+    """Rows that have an id, to be joined by it."""
+    return docs.where(F.col("doc_id").isNotNull())
 
 
 def find_repeats(docs: DataFrame) -> DataFrame:
@@ -204,7 +253,7 @@ def find_repeats(docs: DataFrame) -> DataFrame:
             local = by_document(found, earlier, np.zeros(len(found), bool))
             yield sent([(i % buckets, i, r) for i, r in zip(local.column(0).to_pylist(), local.column(1).to_pylist(), strict=True)])
             found = found[~earlier]
-            bucket = (found["mark"] % np.uint64(buckets)).astype(np.int64)
+            bucket = ((found["mark"] & np.uint64(0xFFFFFFFF)) % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
             yield sent([(b, None, packed(found[order[ends[b] : ends[b + 1]]])) for b in np.flatnonzero(np.diff(ends)).tolist()])
@@ -221,51 +270,38 @@ def find_repeats(docs: DataFrame) -> DataFrame:
 
     def send_suffixes(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for data, offsets, ids, rows in texts_of(source):
-            places = [np.frombuffer(b"".join(x), RANGES) for x in rows.column(2).to_pylist()]
-            ranges = np.concatenate(places)
-            doc = np.repeat(np.repeat(np.arange(len(ids)), [len(p) for p in places]), ranges["size"])
-            before = np.cumsum(ranges["size"]) - ranges["size"]
-            at = np.arange(len(doc)) + np.repeat(ranges["at"] - before, ranges["size"])
-            table, same, entry = suffix_run(data, at + offsets[doc])
-            bucket = (hash_spans(table.ravel(), np.arange(len(table)) * LENGTH, np.arange(1, len(table) + 1) * LENGTH) % np.uint64(buckets)).astype(np.int64)
-            for b in np.unique(bucket):
-                own = np.flatnonzero(bucket == b)
-                # Sorted neighbours of a bucket share what all between them share.
-                shared = np.append(np.uint8(0), np.minimum.reduceat(same[: own[-1] + 1], own[:-1] + 1) if len(own) > 1 else same[:0])
-                rest = table[own][np.arange(LENGTH) >= shared[:, None]]
-                where = np.flatnonzero(bucket[entry] == b)
-                number = np.searchsorted(own, entry[where])
-                parts = [shared.tobytes(), rest.tobytes(), number.astype("<i4").tobytes(), ids[doc[where]].astype("<i8").tobytes(), at[where].astype("<i4").tobytes()]
-                yield sent([(int(b), None, b"".join([len(own).to_bytes(8, "little"), len(rest).to_bytes(8, "little"), *parts]))])
+            raw, runs = data.tobytes(), defaultdict(list)
+            for doc, start, places in zip(ids.tolist(), offsets.tolist(), rows.column(2).to_pylist(), strict=False):
+                for at, size, left in np.frombuffer(b"".join(places), RANGES).tolist():
+                    mark = start + at + left
+                    suffix = raw[mark : start + at + size + LENGTH - 1]
+                    runs[zlib.crc32(suffix[:SEED]) % buckets].append((suffix, raw[start + at : mark], doc, at, size))
+            for bucket, run in runs.items():
+                run.sort()
+                texts_, before, docs_, places, sizes = zip(*run, strict=True)
+                yield sent([(bucket, None, pickle.dumps((*front_coded(texts_), bytes(map(len, texts_)), b"".join(before), bytes(map(len, before)), np.array(docs_), np.array(places, np.int32), bytes(sizes))))])
 
     def join_suffixes(group: pa.Table) -> pa.Table:
-        runs, held = [], []
+        runs, before, found = [], [], []
         for value in group.column("data"):
-            raw = value.as_py()
-            n, size = int.from_bytes(raw[:8], "little"), int.from_bytes(raw[8:16], "little")
-            shared, rest, texts_, last, k = raw[16 : 16 + n], raw[16 + n : 16 + n + size], [], b"", 0
-            for same in shared:
-                last = last[:same] + rest[k : k + LENGTH - same]
-                k += LENGTH - same
-                texts_.append(last)
-            runs.append((texts_, shared))
-            m = (len(raw) - 16 - n - size) // 16
-            at = 16 + n + size
-            held.append((np.frombuffer(raw, "<i4", m, at), np.frombuffer(raw, "<i8", m, at + 4 * m), np.frombuffer(raw, "<i4", m, at + 12 * m)))
-        numbers, text = [np.empty(len(r[0]), np.int64) for r in runs], -1
-        place = [0] * len(runs)
-        for run, again in merge(runs):
-            text += not again
-            numbers[run][place[run]] = text
-            place[run] += 1
-        found = np.empty(sum(len(h[0]) for h in held), CHUNKS)
-        found["mark"] = np.concatenate([number[h[0]] for number, h in zip(numbers, held, strict=True)])
-        found["content"], found["size"] = 0, 1
-        found["doc"], found["at"] = np.concatenate([h[1] for h in held]), np.concatenate([h[2] for h in held])
-        found, earlier, _ = decide(found)
-        return pa.Table.from_batches([by_document(found, earlier, np.zeros(len(found), bool))])
-
-    suffixes = texts.join(opened, "doc_id").mapInArrow(send_suffixes, SENT)
+            shared, rest, lengths, left, lefts, docs_, places, sizes = pickle.loads(value.as_py())
+            runs.append((decoded(shared, lengths, rest), shared))
+            ends = np.cumsum(np.frombuffer(lefts, np.uint8), dtype=np.int64).tolist()
+            before.append([left[a:b] for a, b in zip([0, *ends], ends, strict=False)])
+            own = np.zeros(len(docs_), CHUNKS)
+            own["doc"], own["at"], own["size"], own["left"] = docs_, places, np.frombuffer(sizes, np.uint8), np.frombuffer(lefts, np.uint8)
+            found.append(own)
+        order, first, next_ = list(merge(runs)), np.append(0, np.cumsum([len(f) for f in found])), [0] * len(runs)
+        where = []
+        for run, _ in order:
+            where.append((run, next_[run]))
+            next_[run] += 1
+        picked = np.concatenate(found)[[first[run] + i for run, i in where]]
+        windows = compare_windows([runs[run][0][i] for run, i in where], np.array([c for _, c in order]), [before[run][i] for run, i in where], picked)
+        return pa.Table.from_batches([by_document(windows, np.ones(len(windows), bool), np.zeros(len(windows), bool))])
+
+    # The same columns and rows as the final join takes, so the texts move once.
+    suffixes = identified(docs).join(opened.withColumnRenamed("doc_id", "open_id"), F.col("doc_id") == F.col("open_id")).select("doc_id", "text", "open").mapInArrow(send_suffixes, SENT)
     sorted_ = suffixes.groupBy("bucket").applyInArrow(join_suffixes, FOUND)
     return joined.select("doc_id", "ranges").union(sorted_.select("doc_id", "ranges")).where(F.length("ranges") > 0)
 
@@ -281,10 +317,11 @@ def remove_repeats(docs: DataFrame, carry: list[str] | None = None) -> DataFrame
     A null text is empty.  Only strings of other, smaller ids count, so rows that
     repeat an id don't remove each other, and rows without an id keep their text.
     Where a cut splits a character, ``kept_text`` leaves out its remaining bytes."""
-    ranges = find_repeats(docs).groupBy("doc_id").agg(F.collect_list("ranges").alias("ranges")).withColumnRenamed("doc_id", "repeats_id")
+    ranges = find_repeats(docs).groupBy("doc_id").agg(F.collect_list("ranges").alias("repeated_ranges")).withColumnRenamed("doc_id", "repeats_id")
     names = docs.columns if carry is None else carry
-    rows = docs.select("doc_id", F.col("text").cast("string").alias("text"), F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"))
-    rows = rows.join(ranges, rows.doc_id == ranges.repeats_id, "left").select("row", "text", "ranges")
+    rows = identified(docs).join(ranges, F.col("doc_id") == F.col("repeats_id"), "left")
+    rows = rows.unionByName(docs.where(F.col("doc_id").isNull()), allowMissingColumns=True)
+    rows = rows.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"), F.col("text").cast("string").alias("text"), F.col("repeated_ranges").alias("ranges"))
 
     def cut(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:
@@ -296,7 +333,7 @@ def remove_repeats(docs: DataFrame, carry: list[str] | None = None) -> DataFrame
                     places = np.frombuffer(b"".join(found.as_py() or []), RANGES)
                     edge = np.zeros(len(raw) + 1, np.int32)
                     np.add.at(edge, places["at"], 1)
-                    np.add.at(edge, places["at"] + places["size"] + LENGTH - 1, -1)
+                    np.add.at(edge, places["at"] + places["size"].astype(np.int32) + LENGTH - 1, -1)
                     gone = np.cumsum(edge[:-1]) > 0
                     kept = np.frombuffer(raw, np.uint8)[~gone].tobytes()
                     spans = int((gone & ~np.append(False, gone[:-1])).sum())
@@ -317,4 +354,4 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
 def document_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What is removed from every document as repeated, with a digest of the rest."""
-    return remove_repeats(spark.read.parquet(f"{root}/documents.parquet"), ["doc_id"]).select("row.doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+    return remove_repeats(spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text"), ["doc_id"]).select("row.doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")

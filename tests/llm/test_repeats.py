@@ -1,6 +1,7 @@
 """Repeated passages are those that a byte-by-byte search finds."""
 
 import hashlib
+import os
 import random
 
 import pytest
@@ -31,14 +32,14 @@ def test_merge():
     r = random.Random(3)
     runs = []
     for _ in range(7):
-        texts = sorted({bytes(r.choices(b"ab", k=4)) + b"x" * (LENGTH - 4) for _ in range(r.randrange(12))})
-        same = [0] + [next(i for i in range(LENGTH) if a[i] != b[i]) for a, b in zip(texts, texts[1:])]
+        texts = sorted({bytes(r.choices(b"ab", k=4)) + b"x" * r.randrange(3) for _ in range(r.randrange(12))})
+        same = [0] + [len(os.path.commonprefix([a, b])) for a, b in zip(texts, texts[1:])]
         runs.append((texts, same[: len(texts)]))
     at, out = [0] * len(runs), []
-    for run, again in merge(runs):
+    for run, common in merge(runs):
         text = runs[run][0][at[run]]
         at[run] += 1
-        assert again == bool(out and out[-1] == text)
+        assert common == (len(os.path.commonprefix([out[-1], text])) if out else 0)
         out.append(text)
     assert out == sorted(t for run in runs for t in run[0])
 
