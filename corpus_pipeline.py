@@ -1 +1,57 @@
-"""From raw documents to tokens: the stages that prepare a training corpus."""
+"""From raw documents to tokens: the stages that prepare a training corpus.
+
+Each stage takes what the one before it kept and decides on all of it.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from hostlens.llm import decontamination, near_text, pieces, repeats, toxicity
+from hostlens.llm.stored import stored
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Without documents that a model learned from ``labels`` finds toxic."""
+    return toxicity.remove_toxic(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """With the first document of each class of near duplicates."""
+    return near_text.remove_near_duplicates(docs)
+
+
+def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Without passages that an earlier document has."""
+    return repeats.without_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Without documents that hold a passage of ``benchmark``."""
+    return decontamination.remove_documents(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+
+
+def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The token ids of every document, and the text they stand for."""
+    found = pieces.encode_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL), carry=["doc_id", "lang", "source"])
+    return found.select("row.*", F.size("ids").cast("long").alias("n_tokens"), "ids", F.col("decoded").alias("text"))
+
+
+STAGES = [
+    ("toxicity", drop_toxic),
+    ("near duplicates", drop_near_duplicates),
+    ("repeated passages", cut_repeats),
+    ("benchmark passages", drop_benchmark),
+    ("tokens", encode),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All stages over the documents table, each one's result stored for the next."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    for _, stage in STAGES:
+        docs = stored(stage(spark, docs, sf_dir))
+    return docs
