@@ -31,13 +31,21 @@ def available() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 
+def given(name: str) -> set[str]:
+    """Derived tables that the statement for ``name`` reads as they are, because
+    they have no statement of their own; whoever runs it supplies them."""
+    known = available()
+    return {t for dep in _uses(name) for t in (given(dep) if dep in known else {dep})}
+
+
 def oracle_sql(name: str) -> str:
-    """The self-contained statement for ``name``."""
+    """The statement for ``name``, self-contained but for the tables ``given``."""
     order: list[str] = []
+    known = available()
 
     def visit(n: str) -> None:
         for dep in _uses(n):
-            if dep not in order:
+            if dep not in order and dep in known:
                 visit(dep)
                 order.append(dep)
 

@@ -1,12 +1,17 @@
 """Stored tables: a replacement leaves only the new rows, and a keyed merge
 replaces, inserts and re-applies without duplicates."""
 
+import datetime as dt
 import os
+import pathlib
 
+import pytest
 from pyspark.sql import functions as F
 
 from hostlens.operators.merge import read_bucketed, replace_keys, write_bucketed
+from hostlens.plans.incremental import upsert_orders
 from hostlens.sources.store import TableStore
+from hostlens.sources.tables import SCHEMAS
 
 SCHEMA = "key bigint, period string, value bigint"
 
@@ -43,3 +48,22 @@ def test_merge_routed_by_an_expression_rewrites_only_its_partition(spark, scratc
     assert sorted(os.listdir(f"{path}/_bucket=1")) == january
     got = sorted(tuple(r) for r in read_bucketed(spark, path, base.schema).collect())
     assert got == [(1, "2025-01", 10), (2, "2025-02", 22)]
+
+
+def test_known_order_is_replaced_in_whatever_month_it_is_stored(spark, scratch):
+    schema, month = SCHEMAS["show_orders"], lambda m: dt.datetime(2025, m, 3)
+    row = lambda i, items, m: (i, 10, 7, items, 0, 500, month(m))
+    first = spark.createDataFrame([row(1, 1, 1), row(2, 1, 2), row(3, 1, 2)], schema)
+    second = spark.createDataFrame([row(1, 5, 3), row(2, 6, 3)], schema)
+    got = upsert_orders(spark, f"{scratch}/orders", [first, second, second])
+    assert sorted((r.order_id, r.order_number_items) for r in got.collect()) == [(1, 5), (2, 6), (3, 1)]
+
+
+def test_damaged_table_is_an_error_and_not_a_new_table(spark, scratch):
+    schema = SCHEMAS["show_orders"]
+    rows = spark.createDataFrame([(1, 10, 7, 1, 0, 500, dt.datetime(2025, 1, 3))], schema)
+    (pathlib.Path(scratch) / "orders").mkdir()
+    (pathlib.Path(scratch) / "orders" / "part-0.parquet").write_bytes(b"made-up damage")
+    with pytest.raises(Exception, match="(?i)parquet|footer|read"):
+        upsert_orders(spark, f"{scratch}/orders", [rows])
+    assert (pathlib.Path(scratch) / "orders" / "part-0.parquet").read_bytes() == b"made-up damage"
