@@ -37,6 +37,7 @@ from hostlens.session import ensure_checkpoint_dir
 TOKENIZER = "byte_bpe_50k.json"
 END = 2
 GROUP = 1024
+BLOCK_BYTES = 3 << 19  # of text in a block, about
 BATCH = 4096
 # How many values a word holds, by selector; each has 60 // n bits.  The last
 # selector is the escape.
@@ -190,7 +191,7 @@ def write_ids(docs: DataFrame, tokenizer: str, path: str, end: int = END) -> Non
         part, block = TaskContext.get().partitionId(), 0
         for batch in source:
             data, offsets = byte_view(batch.column(1))
-            for lo, hi in slices(offsets):
+            for lo, hi in slices(offsets, BLOCK_BYTES):
                 ids, bounds = encode_texts(tokenizer, data[offsets[lo] : offsets[hi]], offsets[lo : hi + 1] - offsets[lo])
                 words, starts = pack(np.insert(ids, bounds[1:], end).astype(np.uint64))
                 row = [part, block, batch.column(0).slice(lo, hi - lo).to_pylist(), np.diff(bounds) + 1, words.astype("<u8").tobytes(), starts]

@@ -13,7 +13,7 @@ import numpy as np
 
 from hostlens.llm.textbuf import hash_spans
 
-KNOWN_SEGMENTS = 600_000
+KNOWN_SEGMENTS = 400_000
 KNOWN_LENGTH = 256
 
 
