@@ -38,7 +38,8 @@ def learn(docs: DataFrame, sample: int = SAMPLE, size: int = DICTIONARY_BYTES) -
     shares = known.groupBy("lang").agg((F.lit(float(sample)) / F.count("*")).alias("share"))
     part = F.substring("text", 1, size // sample * 4)
     chance = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
-    rows = known.join(shares, "lang").where(chance < F.col("share")).select("lang", part.alias("text"))
+    # One short row per language, so the texts needn't move to meet it.
+    rows = known.join(F.broadcast(shares), "lang").where(chance < F.col("share")).select("lang", part.alias("text"))
     found = defaultdict(list)
     for lang, text in sorted(map(tuple, rows.distinct().collect())):
         found[lang].append(text.lower().encode())
