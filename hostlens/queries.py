@@ -1,8 +1,9 @@
 """Entry points: one function per query, each taking (spark, root).
 
 ``root`` is the folder holding the raw tables (``<name>.parquet`` each).
-Every function reads the tables it needs through the typed reader and returns
-a lazy DataFrame; nothing runs until the caller acts on it.  Parameters take
+Every function reads the tables it needs through the typed reader, which checks
+their files, and returns a lazy DataFrame.  The jobs, the streams and the
+propensity score run at once and return what they stored.  Parameters take
 their defaults from :data:`hostlens.config.DEFAULTS`; pass ``params`` to
 change the domain, month, run date or thresholds.
 """
@@ -16,7 +17,7 @@ from hostlens.plans import (
     activity, affinity, audience, generation, incremental, jobs, parts, propensity, segment_history, weekly,
 )
 from hostlens.plans import shortlist as sl
-from hostlens.sources.tables import Sources
+from hostlens.sources.tables import Sources, table_path, table_version
 from hostlens.streaming import streams
 
 
@@ -275,13 +276,19 @@ def generation_affinity_job(spark: SparkSession, root: str, params: Params = DEF
 # ------------------------------------------------------------ streams
 
 
+def _stream_folder(spark: SparkSession, root: str, job: str, table: str) -> str:
+    """Where a stream over a stored table keeps its progress; a table whose files
+    have changed since is read anew."""
+    return f"{incremental.run_folder(spark, job, root)}/{table_version(spark, table_path(root, table))}"
+
+
 def streaming_show_audience(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
-    folder = incremental.run_folder(spark, "streaming_show_audience", root)
+    folder = _stream_folder(spark, root, "streaming_show_audience", "show_views")
     views = streams.file_stream(spark, streams.single_file_glob(root, "show_views"), "show_views")
     return streams.show_audience_stream(spark, views, folder)
 
 
 def streaming_host_weekly_sales(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
-    folder = incremental.run_folder(spark, "streaming_host_weekly_sales", root)
+    folder = _stream_folder(spark, root, "streaming_host_weekly_sales", "show_orders")
     orders = streams.file_stream(spark, streams.single_file_glob(root, "show_orders"), "show_orders")
     return streams.host_weekly_sales_stream(spark, orders, Sources(spark, root).live_shows, folder)

@@ -15,6 +15,7 @@ below the cluster's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def default_store_root(spark: SparkSession) -> str:
@@ -42,10 +43,12 @@ class TableStore:
         """Overwrite table ``name`` with ``df`` and return the stored rows.
 
         ``partition_by`` lays the table out by period so that later readers
-        filtering on it prune whole folders.  The stored rows come back with
+        filtering on it prune whole folders; rows of a period meet
+        first, so that it has few files.  The stored rows come back with
         the original column order and types.
         """
-        writer = df.write.mode("overwrite")
+        rows = df.hint("rebalance", *map(F.col, partition_by)) if partition_by else df
+        writer = rows.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))

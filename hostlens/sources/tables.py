@@ -5,16 +5,23 @@ columns and types against the declared contract before any work starts: a
 file whose columns or types drifted is rejected instead of silently producing
 NULLs or wrong casts deep inside a report.
 
-Only the Parquet footer is read for the check, so it costs the same at any
-scale.  Projection and filters applied later still reach the scan.
+Only the Parquet footers are read for the check, each by a task, and only once
+for a set of files.  Projection and filters applied later still reach the scan.
 """
 
 from __future__ import annotations
 
+import json
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
 _L = T.LongType()
 _S = T.StringType()
@@ -80,7 +87,7 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet") if "://" not in root else f"{root.rstrip('/')}/{name}.parquet"
 
 
-def check_schema(name: str, actual: T.StructType) -> None:
+def check_schema(name: str, actual: T.StructType, file: str = "") -> None:
     expected = SCHEMAS[name]
     got = [(f.name.lower(), f.dataType) for f in actual.fields]
     want = [(f.name, f.dataType) for f in expected.fields]
@@ -93,32 +100,61 @@ def check_schema(name: str, actual: T.StructType) -> None:
             if n in dict(want) and dict(want)[n] != t
         )
         raise SchemaMismatch(
-            f"{name}: columns or types differ from the declared schema; "
+            f"{file or name}: columns or types differ from the declared schema of {name}; "
             f"missing={missing} extra={extra} retyped={retyped}"
         )
 
 
-# Tables whose file footers already passed the schema check, keyed by table
-# name and the exact list of files read.  Parquet files are immutable, so the
-# same list of files has the same schema; new or rewritten data lists new
-# files and is checked again.
-_CHECKED: set[tuple[str, tuple[str, ...]]] = set()
+def table_files(spark: SparkSession, path: str) -> DataFrame:
+    """Path, length and time of change of a table's files, whose content is not read."""
+    return spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")
+
+
+def table_version(spark: SparkSession, path: str) -> str:
+    """A text that changes when a file of the table is added, removed or rewritten."""
+    each = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    count, total = table_files(spark, path).agg(F.count("*"), F.sum(each)).first()
+    return f"{count}_{total}"
+
+
+def _footer_schema(path: str) -> str:
+    """The columns and types in the footer of one file, as the JSON of a Spark schema."""
+    store, place = FileSystem.from_uri(path.removeprefix("file:") if path.startswith("file:/") else path)
+    found = from_arrow_schema(pq.read_schema(place, filesystem=store), prefer_timestamp_ntz=True)
+    return T.StructType([T.StructField(f.name.lower(), f.dataType) for f in found.fields]).json()
+
+
+def check_files(spark: SparkSession, path: str, name: str) -> None:
+    """Raise :class:`SchemaMismatch` if any file below ``path`` has other columns
+    or types than table ``name`` declares."""
+
+    def footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = pa.array([_footer_schema(p) for p in batch.column(0).to_pylist()], pa.string())
+            yield pa.RecordBatch.from_arrays([batch.column(0), found], ["path", "found"])
+
+    found = table_files(spark, path).select("path").mapInArrow(footers, "path string, found string")
+    odd = found.where(F.col("found") != SCHEMAS[name].json()).agg(F.min(F.struct("path", "found"))).first()[0]
+    if odd:
+        check_schema(name, T.StructType.fromJson(json.loads(odd.found)), odd.path)
+
+
+# Tables whose files passed the check: name, path and version of the files.
+_CHECKED: set[tuple[str, str, str]] = set()
 
 
 def read_table(spark: SparkSession, root: str, name: str, validate: bool = True) -> DataFrame:
     """Read one raw table from ``root/<name>.parquet`` with its declared schema.
 
-    The frame is read with the declared schema, so no schema-inference job
-    runs for it; with ``validate`` the files' own schema is checked once per
-    set of files before any work starts."""
+    With ``validate``, the schema of every file is checked before any work
+    starts, and again when the files have changed."""
     path = table_path(root, name)
-    df = spark.read.schema(SCHEMAS[name]).parquet(path)
     if validate:
-        files = (name, tuple(sorted(df.inputFiles())))
+        files = (name, path, table_version(spark, path))
         if files not in _CHECKED:
-            check_schema(name, spark.read.parquet(path).schema)
+            check_files(spark, path, name)
             _CHECKED.add(files)
-    return df
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 class Sources:

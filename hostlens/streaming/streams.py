@@ -6,23 +6,20 @@
   and sales from the order stream, each order counted once however often it
   arrives, and late orders restated into their show's week.
 
-Exact distinct counts are not available as streaming aggregates, so each
-stream keeps a *deduplication* state (Spark's ``dropDuplicates`` state store,
-checkpointed) and emits only first sightings; the running report is then a
-plain aggregate over the emitted rows.  Every micro-batch is written by
-``foreachBatch`` to a folder named after its batch id, with overwrite: when a
-stream restarts and replays a batch it rewrites the same folder, and its
-checkpoint stops it from reprocessing committed batches -- so rows are never
-lost or counted twice.  The report over the batch folders is independent of
-arrival order and of how rows were split into batches.
-
-Without a watermark the deduplication state keeps every key it has seen; on a
-cluster, use the RocksDB state store provider so that state lives on local
-disk rather than the executor heap.
+Exact distinct counts and the de-duplication of orders need every key seen so
+far.  The streams keep none of it in memory: each micro-batch is reduced on its
+own and written by ``foreachBatch`` to a folder named after its batch id, and the
+report is a plain aggregate over these folders.  When a stream restarts and
+replays a batch it rewrites the same folder, and its checkpoint stops it from
+reprocessing committed batches -- so rows are never lost or counted twice.  The
+report is independent of arrival order and of how rows were split into batches;
+an order may also arrive before its show.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,10 +28,14 @@ from hostlens.operators.merge import table_exists
 from hostlens.sources.tables import SCHEMAS
 
 
-def file_stream(spark: SparkSession, path: str, name: str, max_files: int = 1) -> DataFrame:
+def file_stream(spark: SparkSession, path: str, name: str, max_files: int | None = None) -> DataFrame:
     """A file stream of table ``name`` with its declared schema.  ``path`` is
-    a folder where new files land, or a glob."""
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files).parquet(path)
+    a folder where new files land, or a glob; ``max_files`` bounds the files of a
+    micro-batch."""
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(path)
 
 
 def single_file_glob(root: str, name: str) -> str:
@@ -43,13 +44,12 @@ def single_file_glob(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parque[t]"
 
 
-def _run(stream: DataFrame, out: str, checkpoint: str, per_batch=None) -> None:
-    """Runs ``stream`` over the available input, writing each micro-batch
-    (after ``per_batch``, if given) to ``out/batch_id=<id>``."""
+def _run(stream: DataFrame, out: str, checkpoint: str, per_batch: Callable[[DataFrame], DataFrame]) -> None:
+    """Runs ``stream`` over the available input, writing what ``per_batch`` makes
+    of each micro-batch to ``out/batch_id=<id>``."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = per_batch(batch) if per_batch else batch
-        rows.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        per_batch(batch).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
     query = (
         stream.writeStream.foreachBatch(write_batch)
@@ -65,40 +65,27 @@ def show_audience_stream(spark: SparkSession, views: DataFrame, folder: str) ->
     returns the running report: show_id, viewers, engaged_viewers,
     rows_received."""
     _run(
-        views.select("show_id"), f"{folder}/rows", f"{folder}/checkpoints/rows",
-        per_batch=lambda b: b.groupBy("show_id").agg(F.count(F.lit(1)).alias("rows")),
-    )
-    firsts = (
-        views.where(F.col("viewer_id").isNotNull())
-        .select("show_id", "viewer_id", engaged_test().alias("engaged"))
-        .dropDuplicates(["show_id", "viewer_id", "engaged"])
+        views.select("show_id", "viewer_id", engaged_test().alias("engaged")),
+        f"{folder}/viewers", f"{folder}/checkpoints/viewers",
+        lambda b: b.groupBy("show_id", "viewer_id").agg(F.max("engaged").alias("engaged"), F.count("*").alias("rows")),
     )
-    _run(firsts, f"{folder}/pairs", f"{folder}/checkpoints/pairs")
     return show_audience_report(spark, folder)
 
 
 def show_audience_report(spark: SparkSession, folder: str) -> DataFrame:
     """The report over everything the audience stream has written."""
-    schema = "show_id bigint, viewers bigint, engaged_viewers bigint, rows_received bigint"
-    if not table_exists(spark, f"{folder}/rows"):
-        return spark.createDataFrame([], schema)
-    rows = spark.read.parquet(f"{folder}/rows").groupBy("show_id").agg(F.sum("rows").alias("rows_received"))
-    if table_exists(spark, f"{folder}/pairs"):
-        per_viewer = (
-            spark.read.parquet(f"{folder}/pairs")
-            .groupBy("show_id", "viewer_id")
-            .agg(F.max("engaged").alias("_engaged"))
-            .groupBy("show_id")
-            .agg(
-                F.count(F.lit(1)).alias("viewers"),
-                F.count(F.when(F.col("_engaged"), F.lit(1))).alias("engaged_viewers"),
-            )
+    if not table_exists(spark, f"{folder}/viewers"):
+        return spark.createDataFrame([], "show_id bigint, viewers bigint, engaged_viewers bigint, rows_received bigint")
+    return (
+        spark.read.parquet(f"{folder}/viewers")
+        .groupBy("show_id", "viewer_id")
+        .agg(F.max("engaged").alias("engaged"), F.sum("rows").alias("rows"))
+        .groupBy("show_id")
+        .agg(
+            F.count("viewer_id").alias("viewers"),
+            F.count_if(F.col("engaged") & F.col("viewer_id").isNotNull()).alias("engaged_viewers"),
+            F.sum("rows").alias("rows_received"),
         )
-        rows = rows.join(per_viewer, "show_id", "left")
-    else:
-        rows = rows.withColumn("viewers", F.lit(None).cast("bigint")).withColumn("engaged_viewers", F.lit(None).cast("bigint"))
-    return rows.select(
-        "show_id", zero("viewers").alias("viewers"), zero("engaged_viewers").alias("engaged_viewers"), "rows_received"
     )
 
 
@@ -107,30 +94,30 @@ def host_weekly_sales_stream(spark: SparkSession, orders: DataFrame, shows: Data
     the running report: creator_id, show_start_week, total_orders,
     total_order_items, total_order_gmv.
 
-    Orders are deduplicated on their id before the stream-static join to the
-    shows, so a repeated order never reaches the report; an order's week is
-    its show's, however late it arrives."""
-    started = shows.where(F.col("start_at").isNotNull()).select(
-        "show_id", "creator_id", week_label("start_at").alias("show_start_week")
-    )
-    firsts = (
-        orders.where(F.col("show_id").isNotNull())
-        .dropDuplicates(["order_id"])
-        .join(started, "show_id", "inner")
-        .select("order_id", "creator_id", "show_start_week", "order_number_items", "order_gmv_usd")
+    An order counts once however often it arrives, in its show's week however
+    late it arrives."""
+    _run(
+        orders.where(F.col("show_id").isNotNull()).select("order_id", "show_id", "order_number_items", "order_gmv_usd"),
+        f"{folder}/received", f"{folder}/checkpoints/received",
+        lambda b: b.dropDuplicates(["order_id"]),
     )
-    _run(firsts, f"{folder}/orders", f"{folder}/checkpoints/orders")
-    return host_weekly_sales_report(spark, folder)
+    return host_weekly_sales_report(spark, shows, folder)
 
 
-def host_weekly_sales_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The report over every order the sales stream has written."""
-    if not table_exists(spark, f"{folder}/orders"):
+def host_weekly_sales_report(spark: SparkSession, shows: DataFrame, folder: str) -> DataFrame:
+    """The report over every order the sales stream has written, with the shows
+    known now."""
+    if not table_exists(spark, f"{folder}/received"):
         schema = ("creator_id bigint, show_start_week string, total_orders bigint, "
                   "total_order_items bigint, total_order_gmv decimal(38,2)")
         return spark.createDataFrame([], schema)
+    started = shows.where(F.col("start_at").isNotNull()).select(
+        "show_id", "creator_id", week_label("start_at").alias("show_start_week")
+    )
     return (
-        spark.read.parquet(f"{folder}/orders")
+        spark.read.parquet(f"{folder}/received")
+        .dropDuplicates(["order_id"])
+        .join(started, "show_id")
         .groupBy("creator_id", "show_start_week")
         .agg(
             F.count("order_id").alias("total_orders"),

@@ -5,13 +5,16 @@ import datetime as dt
 import os
 import pathlib
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from hostlens.operators import merge
 from hostlens.operators.merge import read_bucketed, replace_keys, write_bucketed
 from hostlens.plans.incremental import upsert_orders
 from hostlens.sources.store import TableStore
-from hostlens.sources.tables import SCHEMAS
+from hostlens.sources.tables import SCHEMAS, SchemaMismatch, read_table
 
 SCHEMA = "key bigint, period string, value bigint"
 
@@ -67,3 +70,36 @@ def test_damaged_table_is_an_error_and_not_a_new_table(spark, scratch):
     with pytest.raises(Exception, match="(?i)parquet|footer|read"):
         upsert_orders(spark, f"{scratch}/orders", [rows])
     assert (pathlib.Path(scratch) / "orders" / "part-0.parquet").read_bytes() == b"made-up damage"
+
+
+def test_merge_that_stops_before_its_buckets_are_in_place_is_finished_later(spark, scratch, monkeypatch):
+    path = f"{scratch}/t"
+    base = spark.createDataFrame([(1, "a", 10), (2, "b", 20)], SCHEMA)
+    write_bucketed(base, path, ["key"], 1)
+    change = spark.createDataFrame([(2, "b", 21)], SCHEMA)
+
+    def stop(rows, path):
+        spark.createDataFrame([], rows.schema).write.mode("overwrite").partitionBy("_bucket").parquet(path)
+        raise RuntimeError("stopped for the test")
+
+    with monkeypatch.context() as m:
+        m.setattr(merge, "_overwrite", stop)
+        with pytest.raises(RuntimeError):
+            replace_keys(spark, path, change, change, ["key"], ["key"], 1)
+    assert sorted(tuple(r) for r in read_bucketed(spark, path, base.schema).collect()) == [(1, "a", 10), (2, "b", 21)]
+
+
+def test_every_file_of_a_table_is_checked_and_again_when_rewritten(spark, scratch):
+    path = f"{scratch}/show_stats.parquet"
+    good = spark.createDataFrame([(1, 5)], SCHEMAS["show_stats"])
+    good.write.parquet(path)
+    assert read_table(spark, scratch, "show_stats").count() == 1
+    good.drop("unique_viewers").write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch, match="unique_viewers"):
+        read_table(spark, scratch, "show_stats")
+    good.write.mode("overwrite").parquet(path)
+    assert read_table(spark, scratch, "show_stats").count() == 1
+    name = next(f for f in os.listdir(path) if f.endswith(".parquet"))
+    pq.write_table(pa.table({"show_id": [1], "unique_viewers": ["many"]}), f"{path}/{name}")
+    with pytest.raises(SchemaMismatch, match="unique_viewers"):
+        read_table(spark, scratch, "show_stats")

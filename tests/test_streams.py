@@ -10,6 +10,7 @@ from decimal import Decimal
 
 from frames import show, ts, view
 
+from hostlens import queries
 from hostlens.sources.tables import SCHEMAS
 from hostlens.streaming import streams
 
@@ -74,3 +75,22 @@ def test_weekly_sales_stream_counts_each_order_once(spark, scratch):
     final = [(HOST, "2025-02-02", 3, 7, Decimal("17.50")), (HOST, "2025-02-09", 1, 1, Decimal("0.00"))]
     assert report() == final
     assert report() == final
+
+
+def test_order_that_arrives_before_its_show_counts_once_the_show_is_known(spark, scratch):
+    source, out, t = f"{scratch}/orders", f"{scratch}/sales", ts("2025-02-03 20:30:00")
+    spark.createDataFrame([(1, 1, 7, 2, 0, 500, t)], SCHEMAS["show_orders"]).write.parquet(source)
+    known = show(1, HOST, "2025-02-03 20:00:00")
+    shows = spark.createDataFrame([tuple(known[f.name] for f in SCHEMAS["live_shows"].fields)], SCHEMAS["live_shows"])
+    run = lambda s: streams.host_weekly_sales_stream(spark, streams.file_stream(spark, source, "show_orders"), s, out).collect()
+    assert run(shows.limit(0)) == []
+    assert [tuple(r) for r in run(shows)] == [(HOST, "2025-02-02", 1, 2, Decimal("5.00"))]
+
+
+def test_replaced_table_is_read_anew(spark, scratch):
+    write = lambda *rows: spark.createDataFrame(_rows(*rows), SCHEMAS["show_views"]).coalesce(1).write.mode("overwrite").parquet(f"{scratch}/show_views.parquet")
+    report = lambda: [tuple(r) for r in queries.streaming_show_audience(spark, scratch).collect()]
+    write(view(1, 7, HOST, 5.0))
+    assert report() == report() == [(1, 1, 1, 1)]
+    write(view(1, 7, HOST, 5.0), view(1, 8, HOST, 0.1))
+    assert report() == [(1, 2, 1, 2)]
