@@ -412,12 +412,12 @@ def host_activity_distribution(scorecard: DataFrame, p: Params = DEFAULTS) -> Da
     )
 
 
-def loyal_host_sales_distribution(scorecard: DataFrame, p: Params = DEFAULTS) -> DataFrame:
-    """For loyal-audience hosts: counts, non-giveaway items and sales of the
-    report month by segment and activity bucket (NULL sums stay NULL)."""
+def _sales_distribution(hosts: DataFrame) -> DataFrame:
+    """Counts, non-giveaway items and sales of the report month by segment and
+    activity bucket (NULL sums stay NULL)."""
     keys = ["host_segment_as_of_period_end", "no_of_live_shows_hosted_bucket"]
     return (
-        _with_activity_bucket(scorecard.where(F.col("viewer_viewed_20th_plus_show_of_the_host") > p.loyal_threshold))
+        _with_activity_bucket(hosts)
         .groupBy(*keys)
         .agg(
             F.count("creator_id").alias("host_count"),
@@ -428,6 +428,18 @@ def loyal_host_sales_distribution(scorecard: DataFrame, p: Params = DEFAULTS) ->
     )
 
 
+def repeat_host_sales_distribution(scorecard: DataFrame, p: Params = DEFAULTS) -> DataFrame:
+    """The month's sales of hosts with more than ``repeat_threshold`` viewers
+    beyond their fifth visit."""
+    return _sales_distribution(scorecard.where(F.col("viewer_viewed_5th_plus_show_of_the_host") > p.repeat_threshold))
+
+
+def loyal_host_sales_distribution(scorecard: DataFrame, p: Params = DEFAULTS) -> DataFrame:
+    """The month's sales of hosts with more than ``loyal_threshold`` viewers
+    beyond their twentieth visit."""
+    return _sales_distribution(scorecard.where(F.col("viewer_viewed_20th_plus_show_of_the_host") > p.loyal_threshold))
+
+
 def live_visits_preview(visits: DataFrame, n: int = 100) -> DataFrame:
     """Any ``n`` rows of live_visits, as a quick look before going on."""
     return visits.limit(n)

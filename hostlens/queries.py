@@ -84,6 +84,10 @@ def host_activity_distribution(spark: SparkSession, root: str, params: Params =
     return sl.host_activity_distribution(_shortlist(spark, root, params).host_scorecard, params)
 
 
+def repeat_host_sales_distribution(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
+    return sl.repeat_host_sales_distribution(_shortlist(spark, root, params).host_scorecard, params)
+
+
 def loyal_host_sales_distribution(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
     return sl.loyal_host_sales_distribution(_shortlist(spark, root, params).host_scorecard, params)
 
