@@ -40,7 +40,8 @@ from hostlens.llm.textbuf import byte_view, hash_spans, slices
 
 LENGTH = 50
 SEED = 20
-BUCKET_BYTES = 32 << 20  # text whose chunks, or open suffixes, one task sorts
+BUCKET_BYTES = 16 << 20  # text whose chunks, or open suffixes, one task sorts
+SLICE_BYTES = 2 << 20  # text whose chunks a task finds at a time
 
 CHUNKS = np.dtype([("mark", "<u8"), ("content", "<u8"), ("doc", "<i8"), ("at", "<i4"), ("size", "u1"), ("left", "u1")])
 SENT_CHUNKS = np.dtype([("mark", "<u4"), *((n, CHUNKS[n]) for n in CHUNKS.names[1:])])
@@ -111,7 +112,7 @@ def texts_of(source: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.
     for batch in source:
         data, offsets = byte_view(batch.column(1))
         ids = np.asarray(batch.column(0))
-        for lo, hi in slices(offsets):
+        for lo, hi in slices(offsets, SLICE_BYTES):
             yield data[offsets[lo] : offsets[hi]], offsets[lo : hi + 1] - offsets[lo], ids[lo:hi], batch.slice(lo, hi - lo)
 
 
