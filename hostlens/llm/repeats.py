@@ -103,7 +103,8 @@ def by_document(found: np.ndarray, earlier: np.ndarray, open_: np.ndarray) -> pa
     ranges = np.empty(len(found), RANGES)
     for name in RANGES.names:
         ranges[name] = found[name]
-    rows = [(ranges[a:b], earlier[a:b]) for a, b in zip(first, np.append(first[1:], len(found)), strict=True)]
+    edges = np.append(first, len(found))
+    rows = [(ranges[a:b], earlier[a:b]) for a, b in zip(edges[:-1], edges[1:], strict=True)]
     return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array([r[e].tobytes() for r, e in rows], pa.binary()), pa.array([r[~e].tobytes() for r, e in rows], pa.binary())], ["doc_id", "ranges", "open"])
 
 

@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from hostlens.llm import repeats
 from hostlens.llm.repeats import LENGTH, document_repeats, merge, remove_repeats, without_repeats
 
 
@@ -64,3 +65,10 @@ def test_small_table(spark):
 def test_whole_table(spark, data_root, folder):
     docs = [tuple(x) for x in spark.read.parquet(f"{data_root}/{folder}/documents.parquet").select("doc_id", "text").collect()]
     assert {x.doc_id: tuple(x)[1:] for x in document_repeats(spark, f"{data_root}/{folder}").collect()} == brute_force(docs)
+
+
+def test_texts_without_any_repeat_stay_whole(spark):
+    texts = [" ".join(f"{word}{i}" for i in range(40)) for word in ("north", "south")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = repeats.remove_repeats(docs).select("row.doc_id", "n_removed", "kept_text").orderBy("doc_id").collect()
+    assert [tuple(r) for r in got] == [(i, 0, t) for i, t in enumerate(texts)]
