@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostlens.llm.stored import stored
-from hostlens.llm.textbuf import byte_view, hash_spans, slices
+from hostlens.llm.textbuf import byte_view, hash_spans, mix, slices
 
 LENGTH = 50
 SEED = 20
@@ -46,8 +46,9 @@ SLICE_BYTES = 2 << 20  # text whose chunks a task finds at a time
 CHUNKS = np.dtype([("mark", "<u8"), ("content", "<u8"), ("doc", "<i8"), ("at", "<i4"), ("size", "u1"), ("left", "u1")])
 SENT_CHUNKS = np.dtype([("mark", "<u4"), *((n, CHUNKS[n]) for n in CHUNKS.names[1:])])
 RANGES = np.dtype([("at", "<i4"), ("size", "u1"), ("left", "u1")])
-SENT = "bucket int, doc_id long, data binary"
-FOUND = "doc_id long, ranges binary, open binary"
+OWNED_RANGES = np.dtype([("doc", "<i8"), *RANGES.descr])
+SENT = "bucket int, block int, data binary"
+FOUND = "block int, open boolean, data binary"
 
 
 def chunks(data: np.ndarray, offsets: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -93,19 +94,38 @@ def decide(found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return found, earlier, several[group]
 
 
-def by_document(found: np.ndarray, earlier: np.ndarray, open_: np.ndarray) -> pa.RecordBatch:
-    """Decided and open ranges as one row per document."""
-    keep = earlier | open_
-    found, earlier = found[keep], earlier[keep]
-    order = np.argsort(found["doc"], kind="stable")
-    found, earlier = found[order], earlier[order]
+def dealt(table: np.ndarray, part: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The rows of each part that has any."""
+    order = np.argsort(part, kind="stable")
+    ends = np.searchsorted(part[order], np.arange(parts + 1))
+    for k in np.flatnonzero(np.diff(ends)).tolist():
+        yield k, table[order[ends[k] : ends[k + 1]]]
+
+
+def by_block(found: np.ndarray, blocks: int) -> list[tuple[int, bytes]]:
+    """The ranges of some chunks, packed for each block of documents."""
+    ranges = np.empty(len(found), OWNED_RANGES)
+    for name in OWNED_RANGES.names:
+        ranges[name] = found[name]
+    block = (mix(ranges["doc"].astype(np.uint64)) % np.uint64(blocks)).astype(np.int64)
+    return [(k, packed(part)) for k, part in dealt(ranges, block, blocks)]
+
+
+def block_table(decided: list[tuple[int, bytes]], open_: list[tuple[int, bytes]]) -> pa.Table:
+    rows = [(k, False, data) for k, data in decided] + [(k, True, data) for k, data in open_]
+    return pa.table([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int32(), pa.bool_(), pa.binary()))], ["block", "open", "data"])
+
+
+def by_document(block: pa.Table) -> pa.Table:
+    """One row per document of a block, with all its ranges."""
+    found = np.concatenate([unpacked(x.as_py(), OWNED_RANGES) for x in block.column("data")])
+    found = found[np.argsort(found["doc"], kind="stable")]
     ids, first = np.unique(found["doc"], return_index=True)
     ranges = np.empty(len(found), RANGES)
     for name in RANGES.names:
         ranges[name] = found[name]
-    edges = np.append(first, len(found))
-    rows = [(ranges[a:b], earlier[a:b]) for a, b in zip(edges[:-1], edges[1:], strict=True)]
-    return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array([r[e].tobytes() for r, e in rows], pa.binary()), pa.array([r[~e].tobytes() for r, e in rows], pa.binary())], ["doc_id", "ranges", "open"])
+    edges = np.append(first, len(found)).tolist()
+    return pa.table([pa.array(ids, pa.int64()), pa.array([ranges[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)], pa.binary())], ["doc_id", "ranges"])
 
 
 def texts_of(source: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, pa.RecordBatch]]:
@@ -118,16 +138,13 @@ def texts_of(source: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.
 
 
 def sent(rows: list[tuple[int, int | None, bytes]]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int32(), pa.int64(), pa.binary()))], ["bucket", "doc_id", "data"])
+    return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int32(), pa.int32(), pa.binary()))], ["bucket", "block", "data"])
 
 
 def packed(table: np.ndarray) -> bytes:
     """A table's columns one after another, ids and places as differences, so
-    that the shuffle's compression finds their many equal bytes.  Of the marks'
-    hashes the upper half is enough, as the lower one chose the bucket."""
+    that compression finds their many equal bytes."""
     table = table[np.lexsort((table["at"], table["doc"]))]
-    table["mark"] >>= np.uint64(32)
-    table = table.astype(SENT_CHUNKS)
     parts = [len(table).to_bytes(8, "little")]
     for name in table.dtype.names:
         column = table[name]
@@ -137,11 +154,11 @@ def packed(table: np.ndarray) -> bytes:
     return b"".join(parts)
 
 
-def unpacked(data: bytes) -> np.ndarray:
+def unpacked(data: bytes, columns: np.dtype) -> np.ndarray:
     n, at = int.from_bytes(data[:8], "little"), 8
-    table = np.empty(n, CHUNKS)
-    for name in SENT_CHUNKS.names:
-        kind = SENT_CHUNKS[name]
+    table = np.empty(n, columns)
+    for name in columns.names:
+        kind = columns[name]
         column = np.ascontiguousarray(np.frombuffer(data, np.uint8, n * kind.itemsize, at).reshape(kind.itemsize, n).T).view(kind).ravel()
         table[name] = np.cumsum(column, dtype=kind) if name in ("doc", "at") else column
         at += n * kind.itemsize
@@ -244,7 +261,10 @@ def identified(docs: DataFrame) -> DataFrame:
 
 def find_repeats(docs: DataFrame) -> DataFrame:
     """Ranges of windows that earlier documents have: ``doc_id`` and ``ranges``
-    (places and numbers of windows, packed), some rows per document."""
+    (places and numbers of windows, packed), one row per document that has any.
+
+    A bucket finds ranges of nearly every document, so it returns them packed by
+    block of documents; each block is then taken apart into its documents."""
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= LENGTH))
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = ceil(total / BUCKET_BYTES) or 1
@@ -252,29 +272,28 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     def send_chunks(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for data, offsets, ids, _ in texts_of(source):
             found, earlier, _ = decide(chunks(data, offsets, ids))
-            local = by_document(found, earlier, np.zeros(len(found), bool))
-            yield sent([(i % buckets, i, r) for i, r in zip(local.column(0).to_pylist(), local.column(1).to_pylist(), strict=True)])
+            yield sent([(k % buckets, k, data) for k, data in by_block(found[earlier], buckets)])
             found = found[~earlier]
             bucket = ((found["mark"] & np.uint64(0xFFFFFFFF)) % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            yield sent([(b, None, packed(found[order[ends[b] : ends[b + 1]]])) for b in np.flatnonzero(np.diff(ends)).tolist()])
+            found["mark"] >>= np.uint64(32)  # the lower half chose the bucket
+            yield sent([(k, None, packed(part)) for k, part in dealt(found.astype(SENT_CHUNKS), bucket, buckets)])
 
     def join_chunks(group: pa.Table) -> pa.Table:
-        decided = group.filter(group.column("doc_id").is_valid()).select(["doc_id", "data"])
-        sent_ = [unpacked(x.as_py()) for x in group.filter(group.column("doc_id").is_null()).column("data")]
-        found, earlier, several = decide(np.concatenate([*sent_, np.empty(0, CHUNKS)]))
-        decided = decided.append_column("open", pa.array([b""] * len(decided), pa.binary())).rename_columns(["doc_id", "ranges", "open"])
-        return pa.concat_tables([decided, pa.Table.from_batches([by_document(found, earlier, several & ~earlier)])])
+        decided = group.filter(group.column("block").is_valid())
+        decided = list(zip(decided.column("block").to_pylist(), decided.column("data").to_pylist(), strict=True))
+        chunks_ = [unpacked(x.as_py(), SENT_CHUNKS).astype(CHUNKS) for x in group.filter(group.column("block").is_null()).column("data")]
+        found, earlier, several = decide(np.concatenate([*chunks_, np.empty(0, CHUNKS)]))
+        return block_table(decided + by_block(found[earlier], buckets), by_block(found[several & ~earlier], buckets))
 
     joined = stored(texts.mapInArrow(send_chunks, SENT).groupBy("bucket").applyInArrow(join_chunks, FOUND))
-    opened = joined.where(F.length("open") > 0).groupBy("doc_id").agg(F.collect_list("open").alias("open"))
+    documents = lambda blocks: blocks.select("block", "data").groupBy("block").applyInArrow(by_document, "doc_id long, ranges binary")
+    opened = documents(joined.where("open")).select(F.col("doc_id").alias("open_id"), F.col("ranges").alias("open"))
 
     def send_suffixes(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for data, offsets, ids, rows in texts_of(source):
             raw, runs = data.tobytes(), defaultdict(list)
             for doc, start, places in zip(ids.tolist(), offsets.tolist(), rows.column(2).to_pylist(), strict=False):
-                for at, size, left in np.frombuffer(b"".join(places), RANGES).tolist():
+                for at, size, left in np.frombuffer(places, RANGES).tolist():
                     mark = start + at + left
                     suffix = raw[mark : start + at + size + LENGTH - 1]
                     runs[zlib.crc32(suffix[:SEED]) % buckets].append((suffix, raw[start + at : mark], doc, at, size))
@@ -300,12 +319,12 @@ def find_repeats(docs: DataFrame) -> DataFrame:
             next_[run] += 1
         picked = np.concatenate(found)[[first[run] + i for run, i in where]]
         windows = compare_windows([runs[run][0][i] for run, i in where], np.array([c for _, c in order]), [before[run][i] for run, i in where], picked)
-        return pa.Table.from_batches([by_document(windows, np.ones(len(windows), bool), np.zeros(len(windows), bool))])
+        return block_table(by_block(windows, buckets), [])
 
     # The same columns and rows as the final join takes, so the texts move once.
-    suffixes = identified(docs).join(opened.withColumnRenamed("doc_id", "open_id"), F.col("doc_id") == F.col("open_id")).select("doc_id", "text", "open").mapInArrow(send_suffixes, SENT)
+    suffixes = identified(docs).join(opened, F.col("doc_id") == F.col("open_id")).select("doc_id", "text", "open").mapInArrow(send_suffixes, SENT)
     sorted_ = suffixes.groupBy("bucket").applyInArrow(join_suffixes, FOUND)
-    return joined.select("doc_id", "ranges").union(sorted_.select("doc_id", "ranges")).where(F.length("ranges") > 0)
+    return documents(joined.where("not open").union(sorted_))
 
 
 RESULT = "n_bytes long, n_removed long, n_spans long, kept_text string, kept_sha256 string"
@@ -319,7 +338,7 @@ def remove_repeats(docs: DataFrame, carry: list[str] | None = None) -> DataFrame
     A null text is empty.  Only strings of other, smaller ids count, so rows that
     repeat an id don't remove each other, and rows without an id keep their text.
     Where a cut splits a character, ``kept_text`` leaves out its remaining bytes."""
-    ranges = find_repeats(docs).groupBy("doc_id").agg(F.collect_list("ranges").alias("repeated_ranges")).withColumnRenamed("doc_id", "repeats_id")
+    ranges = find_repeats(docs).select(F.col("doc_id").alias("repeats_id"), F.col("ranges").alias("repeated_ranges"))
     names = docs.columns if carry is None else carry
     rows = identified(docs).join(ranges, F.col("doc_id") == F.col("repeats_id"), "left")
     rows = rows.unionByName(docs.where(F.col("doc_id").isNull()), allowMissingColumns=True)
@@ -332,7 +351,7 @@ def remove_repeats(docs: DataFrame, carry: list[str] | None = None) -> DataFrame
                 out = []
                 for text, found in zip(part.column(1), part.column(2), strict=True):
                     raw = (text.as_py() or "").encode()
-                    places = np.frombuffer(b"".join(found.as_py() or []), RANGES)
+                    places = np.frombuffer(found.as_py() or b"", RANGES)
                     edge = np.zeros(len(raw) + 1, np.int32)
                     np.add.at(edge, places["at"], 1)
                     np.add.at(edge, places["at"] + places["size"].astype(np.int32) + LENGTH - 1, -1)
