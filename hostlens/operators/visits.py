@@ -26,6 +26,14 @@ def rank_visits(df: DataFrame, order: Column | str, name: str = "no_of_shows_vie
     return df.withColumn(name, F.rank().over(w).cast("bigint"))
 
 
+def of_shows(rows: DataFrame, shows: DataFrame) -> DataFrame:
+    """The rows (views or orders) of the given shows.
+
+    Applied before anything is aggregated, so that a report on one month does
+    not shuffle the rows of all others."""
+    return rows.join(shows.select("show_id"), "show_id", "left_semi")
+
+
 def view_engagement(views: DataFrame, engaged_minutes: float = 1.0) -> DataFrame:
     """One row per (show_id, viewer_id) of the view rows, with two flags:
     ``_any_engaged`` (some row engaged) and ``_any_idle`` (some row not).

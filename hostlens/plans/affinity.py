@@ -33,7 +33,7 @@ from hostlens.config import DEFAULTS, Params, ts_lit
 from hostlens.functions.columns import cents_to_money, month_label, present_flag, silent_flag, week_label
 from hostlens.operators.orders import attribute_orders, orders_per_show_buyer
 from hostlens.operators.segments import period_start, segments_in_force
-from hostlens.operators.visits import explode_engagement, rank_visits, view_engagement, with_views
+from hostlens.operators.visits import explode_engagement, of_shows, rank_visits, view_engagement, with_views
 from hostlens.sources.tables import Sources
 
 WEEKLY_COLUMNS = [
@@ -71,15 +71,19 @@ def follower_pairs(follows: DataFrame) -> DataFrame:
     )
 
 
+def trailing_shows(src: Sources, p: Params) -> DataFrame:
+    """Shows that started in the trailing complete months."""
+    start = F.col("start_at")
+    return src.live_shows.where((start >= ts_lit(p.window_start)) & (start < ts_lit(p.window_end)))
+
+
 def enriched_shows(src: Sources, p: Params, grain: str) -> DataFrame:
     """One row per (show, segment in force at the period start) with the
     show's attributes and giveaway flag.  The monthly grain keeps only the
     trailing complete months."""
     shows = src.live_shows
     if grain == "month":
-        shows = shows.where(
-            (F.col("start_at") >= ts_lit(p.window_start)) & (F.col("start_at") < ts_lit(p.window_end))
-        )
+        shows = trailing_shows(src, p)
         label = month_label("start_at").alias("show_start_month")
     else:
         label = week_label("start_at").alias("show_start_week")
@@ -112,10 +116,12 @@ def affinity_fact(src: Sources, p: Params = DEFAULTS, grain: str = "week", pairs
     result to those pairs' rows.  The rank partitions by pair, so the rows
     are exactly those of the full fact.
     """
-    view_pairs = view_engagement(src.show_views, p.engaged_minutes)
+    views, orders = src.show_views, src.show_orders
     if grain == "month":
-        view_pairs = view_pairs.where(F.col("viewer_id").isNotNull())
-    view_pairs = attribute_orders(view_pairs, orders_per_show_buyer(src.show_orders))
+        wanted = trailing_shows(src, p)
+        views = of_shows(views.where(F.col("viewer_id").isNotNull()), wanted)
+        orders = of_shows(orders, wanted)
+    view_pairs = attribute_orders(view_engagement(views, p.engaged_minutes), orders_per_show_buyer(orders))
     shows = enriched_shows(src, p, grain)
     rows = with_views(shows, view_pairs, keep_empty_shows=(grain == "week"))
     if pairs is not None:

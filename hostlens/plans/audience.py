@@ -31,6 +31,8 @@ from hostlens.sources.tables import Sources
 # Relative standard deviation of the approximate distinct counts.  0.01 keeps
 # the worst case of thousands of groups well inside a 5% error.
 APPROX_RSD = 0.01
+# The same for mergeable sketches: 2^14 registers, a deviation of 0.8%.
+SKETCH_LOG_SIZE = 14
 
 
 def viewer_count_reconciliation(src: Sources) -> DataFrame:
@@ -141,31 +143,38 @@ def approx_host_audience(src: Sources, p: Params = DEFAULTS) -> DataFrame:
 
 def approx_weekly_engagement_cube(fact: DataFrame, p: Params = DEFAULTS) -> DataFrame:
     """The weekly engagement cube with approximate distinct counts and exact
-    sums.  Without exact distinct counts there is no per-count row expansion:
-    every measure is an ordinary aggregate over the grouping sets."""
+    sums.
+
+    The fact is read into one set of sketches per finest group; every subtotal
+    then merges these sketches, so fact rows are neither copied per subset nor
+    shuffled."""
     rows = since(fact, p).withColumn("repeat_host_viewer_bucket", bucket("no_of_shows_viewed", REPEAT_LABELS))
     engaged = F.col("is_engaged_viewer") == F.lit("Yes")
     ordered = F.col("is_ordered") == F.lit("yes")
     v, s = F.col("viewer_id"), F.col("show_id")
     pair = F.when(v.isNotNull() & s.isNotNull(), F.xxhash64(v, s))
-
-    def approx(c, name):
-        return F.approx_count_distinct(c, APPROX_RSD).alias(name)
-
-    measures = [
-        approx(s, "total_shows"),
-        approx(F.col("creator_id"), "total_hosts"),
-        approx(v, "total_unique_viewers"),
-        approx(pair, "total_show_viewers"),
-        approx(F.when(engaged, v), "total_engaged_unique_viewers"),
-        approx(F.when(engaged, pair), "total_engaged_show_viewers"),
-        approx(F.when(ordered, v), "total_unique_buyers"),
-        approx(F.when(ordered, pair), "total_show_buyers"),
-        F.sum(zero("total_orders")).alias("total_orders"),
-        F.sum(zero("total_order_items")).alias("total_order_items"),
-        F.sum(zero("total_order_gmv")).cast(MONEY).alias("total_order_gmv"),
-    ]
+    counted = {
+        "total_shows": s,
+        "total_hosts": F.col("creator_id"),
+        "total_unique_viewers": v,
+        "total_show_viewers": pair,
+        "total_engaged_unique_viewers": F.when(engaged, v),
+        "total_engaged_show_viewers": F.when(engaged, pair),
+        "total_unique_buyers": F.when(ordered, v),
+        "total_show_buyers": F.when(ordered, pair),
+    }
+    summed = ["total_orders", "total_order_items", "total_order_gmv"]
     fixed = ["show_start_week", "origin_domain", "is_silent_show"]
     rolled = ["is_engaged_viewer", "is_giveaway_show", "repeat_host_viewer_bucket"]
+    finest = rows.groupBy(*fixed, *rolled).agg(
+        *[F.hll_sketch_agg(c, F.lit(SKETCH_LOG_SIZE)).alias(name) for name, c in counted.items()],
+        *[F.sum(zero(name)).alias(name) for name in summed],
+    )
+    measures = [
+        *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted],
+        F.sum("total_orders").alias("total_orders"),
+        F.sum("total_order_items").alias("total_order_items"),
+        F.sum("total_order_gmv").cast(MONEY).alias("total_order_gmv"),
+    ]
     order = [F.col("show_start_week").desc_nulls_first()] + [F.col(c).asc_nulls_last() for c in fixed[1:] + rolled]
-    return subtotal_cube(rows, fixed, rolled, measures, order)
+    return subtotal_cube(finest, fixed, rolled, measures, order)

@@ -14,14 +14,14 @@ scorecard's five joins share one partitioning of that key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hostlens.config import DEFAULTS, Params, date_lit, ts_lit
 from hostlens.functions.columns import activity_bucket, cents_to_money, silent_flag, silent_test, week_label, zero
-from hostlens.operators.orders import distinct_orders, show_sales_rollup
+from hostlens.operators.orders import distinct_orders, show_auction_counts, show_sales_rollup
 from hostlens.operators.segments import segments_in_force
-from hostlens.operators.visits import explode_engagement, rank_visits, view_engagement, with_views
+from hostlens.operators.visits import explode_engagement, of_shows, rank_visits, view_engagement, with_views
 from hostlens.sources.tables import Sources
 
 VISIT_COLUMNS = [
@@ -99,14 +99,15 @@ def period_live_visits(src: Sources, p: Params = DEFAULTS) -> DataFrame:
     """:func:`live_visits` for shows starting in the report month, ranked
     within the month, with each viewer's own activation time."""
     shows = eligible_shows(src, p, month_only=True)
-    pairs = view_engagement(src.show_views, p.engaged_minutes)
-    rows = explode_engagement(with_views(shows, pairs))
+    views = of_shows(src.show_views, src.live_shows.where(_in_month(p)))
+    rows = explode_engagement(with_views(shows, view_engagement(views, p.engaged_minutes)))
     viewers = src.user_milestones.select(
         F.col("user_id").alias("viewer_id"), F.col("show_viewer_activated_at")
     )
-    # Joining on the viewer first leaves the rows hash partitioned by viewer,
-    # which already satisfies the (viewer, host) window: one exchange, not two.
-    rows = rows.join(viewers, "viewer_id", "left")
+    # Rows without a viewer match no activation.  They stay out of the join by
+    # viewer, which would bring those of all hosts into one task.
+    known = rows.where(F.col("viewer_id").isNotNull()).join(viewers, "viewer_id", "left")
+    rows = known.unionByName(rows.where(F.col("viewer_id").isNull()), allowMissingColumns=True)
     return rank_visits(rows, "start_at").select(*VISIT_COLUMNS)
 
 
@@ -148,30 +149,34 @@ def host_show_recency(src: Sources, p: Params = DEFAULTS) -> DataFrame:
     )
 
 
+def _loyalty_counts() -> list[Column]:
+    d = F.col("max_no_of_shows_viewed")
+    return [
+        F.count("viewer_id").alias("viewer_count"),
+        F.count(F.when(d == 1, F.col("viewer_id"))).alias("new_viewer_to_the_host"),
+        F.count(F.when(d > 5, F.col("viewer_id"))).alias("viewer_viewed_5th_plus_show_of_the_host"),
+        F.count(F.when(d > 20, F.col("viewer_id"))).alias("viewer_viewed_20th_plus_show_of_the_host"),
+    ]
+
+
 def host_loyalty(depth: DataFrame, recency: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Per host and snapshot segment: all viewers, and those at depth 1,
     above 5 and above 20 visits.  NULL viewers never count.
 
     ``depth`` holds one row per host and viewer, so a plain count is the
     distinct count, without the extra shuffle of a distinct aggregate."""
-    d = F.col("max_no_of_shows_viewed")
-    counts = depth.groupBy("creator_id", "live_show_host_activated_at").agg(
-        F.count("viewer_id").alias("viewer_count"),
-        F.count(F.when(d == 1, F.col("viewer_id"))).alias("new_viewer_to_the_host"),
-        F.count(F.when(d > 5, F.col("viewer_id"))).alias("viewer_viewed_5th_plus_show_of_the_host"),
-        F.count(F.when(d > 20, F.col("viewer_id"))).alias("viewer_viewed_20th_plus_show_of_the_host"),
-    )
-    return (
-        counts.join(recency, "creator_id", "left")
-        .join(snapshot, "creator_id", "left")
-        .select(
-            "creator_id", "live_show_host_activated_at", "latest_live_show_start_at",
-            "count_live_shows", "host_segment", "viewer_count", "new_viewer_to_the_host",
-            "viewer_viewed_5th_plus_show_of_the_host", "viewer_viewed_20th_plus_show_of_the_host",
-        )
+    counts = depth.groupBy("creator_id", "live_show_host_activated_at").agg(*_loyalty_counts())
+    return _with_host_state(counts, recency, snapshot).select(
+        "creator_id", "live_show_host_activated_at", "latest_live_show_start_at",
+        "count_live_shows", "host_segment", "viewer_count", "new_viewer_to_the_host",
+        "viewer_viewed_5th_plus_show_of_the_host", "viewer_viewed_20th_plus_show_of_the_host",
     )
 
 
+def _with_host_state(counts: DataFrame, recency: DataFrame, snapshot: DataFrame) -> DataFrame:
+    return counts.join(recency, "creator_id", "left").join(snapshot, "creator_id", "left")
+
+
 def _host_sales(rollup: DataFrame) -> DataFrame:
     live = ~F.col("_silent")
     return rollup.groupBy("creator_id").agg(
@@ -249,6 +254,89 @@ def host_period_buyers(src: Sources, p: Params = DEFAULTS) -> DataFrame:
     )
 
 
+def host_audience(visits: DataFrame, milestones: DataFrame, p: Params = DEFAULTS) -> DataFrame:
+    """The counts of :func:`host_loyalty` and :func:`host_period_audience` from
+    one pass over the lifetime visits.
+
+    A viewer's days with a host in the report month are bits of a number, which
+    is compared with the day of the viewer's activation once per host and viewer."""
+    in_month = _in_month(p)
+
+    def day(c: str) -> Column:
+        return F.call_function("shiftleft", F.lit(1), F.dayofmonth(c) - 1)
+
+    per_viewer = visits.groupBy("creator_id", "live_show_host_activated_at", "viewer_id").agg(
+        F.max("no_of_shows_viewed").alias("max_no_of_shows_viewed"),
+        F.bit_or(F.when(in_month, day("start_at"))).alias("_days"),
+        F.max(F.when(in_month, F.col("is_engaged_viewer") == F.lit("Yes"))).alias("_engaged"),
+    )
+    activated = F.col("show_viewer_activated_at")
+    activations = (
+        milestones.where((activated >= ts_lit(p.month_start)) & (activated < ts_lit(p.month_end)))
+        .groupBy(F.col("user_id").alias("viewer_id"))
+        .agg(F.bit_or(day("show_viewer_activated_at")).alias("_activation"))
+    )
+    new = F.col("_days").bitwiseAND(F.col("_activation")) != 0
+    month = {
+        "unique_viewer": F.col("_days").isNotNull(),
+        "new_viewer": new,
+        "engaged_viewer": F.col("_engaged"),
+    }
+    counts = per_viewer.join(activations, "viewer_id", "left").groupBy("creator_id", "live_show_host_activated_at").agg(
+        *_loyalty_counts(),
+        F.count("_days").alias("_in_month"),
+        *[F.count(F.when(test, F.col("viewer_id"))).alias(name) for name, test in month.items()],
+    )
+    return counts.withColumns({name: F.when(F.col("_in_month") > 0, F.col(name)) for name in month}).drop("_in_month")
+
+
+def host_sales(src: Sources, p: Params = DEFAULTS) -> DataFrame:
+    """Lifetime and report-month sales and the month's buyers of every host of a
+    started show, from one pass over the orders; names as in the scorecard."""
+    shows = src.live_shows.where(F.col("start_at").isNotNull()).select(
+        "show_id", "creator_id", (~silent_test()).alias("_live"), _in_month(p).alias("_month")
+    )
+    live, month = F.col("_live"), F.col("_month")
+    auctions = F.when(live, zero("auction_count")).otherwise(F.lit(0))
+    counts = shows.join(show_auction_counts(src.auctions), "show_id", "left").groupBy("creator_id").agg(
+        F.count("show_id").alias("total_lifetime_shows"),
+        F.count(F.when(live, F.col("show_id"))).alias("total_lifetime_live_shows"),
+        F.sum(auctions).alias("total_lifetime_live_auctions"),
+        F.count(F.when(month, F.lit(1))).alias("_month_rows"),
+        F.count(F.when(month, F.col("show_id"))).alias("total_shows"),
+        F.count(F.when(month & live, F.col("show_id"))).alias("total_live_shows"),
+        F.sum(F.when(month, auctions)).alias("total_live_auctions"),
+    )
+    items, gifts = F.col("order_number_items"), F.col("order_number_items_giveaway")
+    sums = {
+        "order_items": zero("order_number_items"),
+        "nz_order_items": zero("order_number_items") - zero("order_number_items_giveaway"),
+        "order_gmv": zero("order_gmv_usd"),
+    }
+    per_buyer = distinct_orders(src.show_orders).join(shows, "show_id").groupBy("creator_id", "buyer_id").agg(
+        *[F.sum(c).alias(f"_all_{name}") for name, c in sums.items()],
+        *[F.sum(F.when(month, c)).alias(f"_month_{name}") for name, c in sums.items()],
+        F.max(F.when(month, F.coalesce(items - gifts > 0, F.lit(False)))).alias("_nz_buyer"),
+    )
+    orders = per_buyer.groupBy("creator_id").agg(
+        *[F.sum(f"_{span}_{name}").alias(f"_{span}_{name}") for span in ("all", "month") for name in sums],
+        F.count("_nz_buyer").alias("_month_buyers"),
+        F.count(F.when(F.col("_nz_buyer"), F.col("buyer_id"))).alias("_nz_buyers"),
+    )
+    ran = F.col("_month_rows") > 0
+    return counts.join(orders, "creator_id", "left").select(
+        "creator_id", "total_lifetime_shows", "total_lifetime_live_shows", "total_lifetime_live_auctions",
+        zero("_all_order_items").alias("total_lifetime_order_items"),
+        zero("_all_nz_order_items").alias("total_lifetime_nz_gmv_order_items"),
+        cents_to_money(zero("_all_order_gmv")).alias("total_lifetime_order_gmv"),
+        *[F.when(ran, F.col(c)).alias(c) for c in ("total_shows", "total_live_shows", "total_live_auctions")],
+        F.when(ran, zero("_month_order_items")).alias("total_order_items"),
+        F.when(ran, zero("_month_nz_order_items")).alias("total_nz_order_items"),
+        F.when(F.col("_month_buyers") > 0, F.col("_nz_buyers")).alias("total_nz_buyer"),
+        F.when(ran, cents_to_money(zero("_month_order_gmv"))).alias("total_order_gmv"),
+    )
+
+
 def host_scorecard(
     loyalty: DataFrame,
     lifetime: DataFrame,
@@ -273,15 +361,14 @@ def host_scorecard(
         "total_order_items", "total_nz_order_items", "total_order_gmv",
     )
     nz_buyers = buyers.select("creator_id", "total_nz_buyer")
+    sales = life.join(month, "creator_id", "left").join(nz_buyers, "creator_id", "left")
+    return scorecard_rows(loyalty.join(audience, "creator_id", "left"), sales, names)
+
+
+def scorecard_rows(hosts: DataFrame, sales: DataFrame, names: DataFrame) -> DataFrame:
+    """The scorecard of ``hosts`` (loyalty rows with the month's audience)."""
     user = names.select(F.col("user_id").alias("creator_id"), "username")
-    joined = (
-        loyalty.join(life, "creator_id", "left")
-        .join(audience, "creator_id", "left")
-        .join(month, "creator_id", "left")
-        .join(nz_buyers, "creator_id", "left")
-        .join(user, "creator_id", "left")
-    )
-    return joined.select(
+    return hosts.join(sales, "creator_id", "left").join(user, "creator_id", "left").select(
         "creator_id", "username",
         F.to_date("live_show_host_activated_at").alias("live_show_host_activated_date"),
         F.to_date("latest_live_show_start_at").alias("recent_live_show_start_date"),
@@ -301,10 +388,12 @@ class Shortlist:
     def __init__(self, src: Sources, p: Params = DEFAULTS):
         self.src, self.p = src, p
         self._cache: dict[str, DataFrame] = {}
+        self._pinned = False
 
     def pin(self, name: str, df: DataFrame) -> None:
         """Use ``df`` (for example the stored copy) as table ``name`` from now on."""
         self._cache[name] = df
+        self._pinned = True
 
     def _get(self, name, build):
         if name not in self._cache:
@@ -356,14 +445,21 @@ class Shortlist:
 
     @property
     def host_scorecard(self):
-        return self._get(
-            "host_scorecard",
-            lambda: host_scorecard(
-                self.host_loyalty, self.host_lifetime_sales, self.host_period_audience,
-                self.host_period_sales, self.host_period_buyers, self.src.user_names,
-            ),
+        """Joined from the host tables where these are stored; otherwise built
+        with one pass over the views and one over the orders."""
+        return self._get("host_scorecard", self._stored_scorecard if self._pinned else self._whole_scorecard)
+
+    def _stored_scorecard(self):
+        return host_scorecard(
+            self.host_loyalty, self.host_lifetime_sales, self.host_period_audience,
+            self.host_period_sales, self.host_period_buyers, self.src.user_names,
         )
 
+    def _whole_scorecard(self):
+        audience = host_audience(self.live_visits, self.src.user_milestones, self.p)
+        hosts = _with_host_state(audience, self.host_show_recency, self.host_segment_snapshot)
+        return scorecard_rows(hosts, host_sales(self.src, self.p), self.src.user_names)
+
 
 # ---------------------------------------------------------------- reports
 
