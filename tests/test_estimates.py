@@ -59,4 +59,4 @@ def test_propensity_ranks_held_out_returns(spark):
     )
     assert labelled.where("score < 0 or score > 1").count() == 0
     auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label").evaluate(labelled)
-    assert auc > 0.6, auc
+    assert auc > 0.65, auc
