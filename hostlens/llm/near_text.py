@@ -13,10 +13,11 @@ in order over the number in either text.  At similarity ``s`` no match can shift
 by more than ``1 - s`` of that number, so the alignment looks at that band only.
 
 Texts with the same words are one text from the start.  In each group that
-agrees in a table, every text is compared with ``LEADERS`` others, the first of the
-group in as many random orders, not with all; as groups differ between tables, so
-do their first ones, and the links still connect what is similar, while the work
-stays in proportion to the rows however large a group is.
+agrees in a table, every text is first compared with ``LEADERS`` others, the first
+of the group in as many random orders.  That links most of what is similar at a
+cost in proportion to the rows.  Where a group then still has texts in different
+classes that were not compared, an exact join finds the similar ones: two such
+texts must share one of their rarest shingles, so only those that do are aligned.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ from pyspark.sql import types as T
 from hostlens.llm.components import components
 from hostlens.llm.decontamination import window_hashes, words_of
 from hostlens.llm.stored import stored
-from hostlens.llm.textbuf import byte_view, hash_spans, list_column, map_texts, mix
+from hostlens.llm.textbuf import byte_view, hash_spans, list_column, map_texts, mix, slices
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -42,6 +43,7 @@ PICKED = 5
 LEADERS = 5
 SHORT = 30
 AGREED = 10
+COUNTERS = 1 << 20
 
 SEEDS = mix(np.arange(1, 2 * TABLES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
@@ -152,13 +154,21 @@ def _own(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def candidates(texts: DataFrame) -> DataFrame:
-    """Pairs (``a`` < ``b``) to verify, of ``texts`` (``id``, ``size``, ``keys``,
-    ``least``)."""
-    rows = texts.select("id", F.posexplode("keys").alias("table", "key"))
+def groups(rows: DataFrame) -> DataFrame:
+    """Groups of ``rows`` (``id``, ``component``, ``table``, ``key``) that agree in a
+    table: their number of texts, their leaders, and whether they are ``split``
+    between components."""
     turn = lambda k: F.min(F.struct(F.xxhash64("id", F.lit(k)), "id"))["id"]
-    groups = rows.groupBy("table", "key").agg(F.count("*").alias("n"), F.array_distinct(F.array(*[turn(k) for k in range(LEADERS)])).alias("leaders")).where("n > 1").drop("n")
-    pairs = rows.join(groups, ["table", "key"]).select("id", F.explode("leaders").alias("leader")).where("id <> leader")
+    leaders = F.array_distinct(F.array(*[turn(k) for k in range(LEADERS)])).alias("leaders")
+    split = (F.min("component") < F.max("component")).alias("split")
+    return rows.groupBy("table", "key").agg(F.count("*").alias("n"), leaders, split).where("n > 1")
+
+
+def candidates(texts: DataFrame) -> DataFrame:
+    """Pairs (``a`` < ``b``) of a text and a leader to verify, of ``texts`` (``id``,
+    ``size``, ``keys``, ``least``)."""
+    rows = texts.select("id", F.col("id").alias("component"), F.posexplode("keys").alias("table", "key"))
+    pairs = rows.join(groups(rows).drop("n", "split"), ["table", "key"]).select("id", F.explode("leaders").alias("leader")).where("id <> leader")
     pairs = pairs.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
     side = lambda c: texts.select(F.col("id").alias(c), F.col("size").alias(f"size_{c}"), F.col("least").alias(f"least_{c}"))
     agreed = F.aggregate(F.zip_with("least_a", "least_b", lambda x, y: (x == y).cast("int")), F.lit(0), lambda s, x: s + x)
@@ -166,6 +176,69 @@ def candidates(texts: DataFrame) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").where(close & (agreed >= AGREED)).select("a", "b")
 
 
+def undecided(texts: DataFrame) -> DataFrame:
+    """``id``, ``component`` and ``size`` of the ``texts`` (with ``keys`` too) in
+    groups that are split between components and have pairs without a leader."""
+    rows = texts.select("id", "component", F.posexplode("keys").alias("table", "key"))
+    left = groups(rows).where("split and n > size(leaders) + 1").select("table", "key")
+    return texts.select("id", "component", "size").join(rows.join(left, ["table", "key"]).select("id").distinct(), "id")
+
+
+def commonness(docs: DataFrame) -> np.ndarray:
+    """How often the shingles of ``text`` occur, those with equal low bits together."""
+
+    def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.int64)
+        for batch in source:
+            data, offsets = byte_view(batch.column(0))
+            for lo, hi in slices(offsets):
+                for _, shingles in shingles_of(data[offsets[lo] : offsets[hi]], offsets[lo : hi + 1] - offsets[lo]):
+                    np.add.at(counts, shingles & np.uint64(COUNTERS - 1), 1)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["counter", "n"])
+
+    found = docs.select("text").mapInArrow(batches, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[found["counter"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def rarest(docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` packed as ``row``, without ``text``, and the ``rare``
+    shingles of each: so many of the rarest that texts of enough similarity have
+    one in common.
+
+    A similar text has at least the share ``SIMILARITY`` of a text's shingles.  In
+    any one order of all shingles, the first shared one thus comes before that
+    share is all that is left."""
+    known = docs.sparkSession.sparkContext.broadcast(commonness(docs))
+
+    def work(data: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
+        rare = []
+        for _, shingles in shingles_of(data, offsets):
+            order = np.lexsort((shingles, known.value[shingles & np.uint64(COUNTERS - 1)]))
+            rare.append(shingles[order[: len(shingles) - int(np.ceil(SIMILARITY * len(shingles) - 1e-6)) + 1]])
+        return [list_column(np.concatenate([*rare, np.empty(0, np.uint64)]).view(np.int64), np.array([len(x) for x in rare], np.int64), pa.int64())]
+
+    return map_texts(docs, work, [T.StructField("rare", T.ArrayType(T.LongType()))], carry=[c for c in docs.columns if c != "text"])
+
+
+def remaining(docs: DataFrame) -> DataFrame:
+    """Pairs (``a`` < ``b``) to verify of all ``docs`` (``id``, ``component``, ``size``,
+    ``text``) in different components.
+
+    The texts of the component that has most of a shingle meet only the others,
+    so a large class costs no more than its size for each text outside it."""
+    rows = stored(rarest(docs).select("row.*", "rare")).select("id", "component", "size", F.explode("rare").alias("shingle"))
+    parts = rows.groupBy("shingle", "component").agg(F.count("*").alias("n"))
+    shared = parts.groupBy("shingle").agg(F.count("*").alias("parts"), F.max(F.struct("n", "component"))["component"].alias("main")).where("parts > 1")
+    rows = stored(rows.join(shared.drop("parts"), "shingle"))
+    side = lambda c, x: x.select("shingle", F.col("id").alias(f"id_{c}"), F.col("component").alias(f"component_{c}"), F.col("size").alias(f"size_{c}"))
+    close = F.least("size_x", "size_y") >= SIMILARITY * F.greatest("size_x", "size_y")
+    pairs = side("x", rows.where("component <> main")).join(side("y", rows), "shingle").where(close & F.expr("component_x <> component_y"))
+    return pairs.select(F.least("id_x", "id_y").alias("a"), F.greatest("id_x", "id_y").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``class_id`` of every document of ``docs`` (``doc_id``,
     ``text``); documents of one class are near duplicates, directly or by way of
@@ -178,11 +251,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     same = ["words", "size"]
     texts = found.where("size > 0").groupBy(*same).agg(F.min(F.struct("doc_id", "keys", "least")).alias("x"))
     texts = stored(texts.select(*same, F.col("x.doc_id").alias("id"), "x.keys", "x.least"))
-    pairs = stored(candidates(texts))
     side = lambda c: docs.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}"))
-    links = verified(pairs.join(side("a"), "a").join(side("b"), "b"))
-    known = components(links)
-    classes = texts.join(known, texts.id == known.node, "left").select(*same, F.coalesce("component", "id").alias("class_id"))
+    similar = lambda pairs: verified(stored(pairs).join(side("a"), "a").join(side("b"), "b"))
+    placed = lambda known: texts.join(known, texts.id == known.node, "left").withColumn("component", F.coalesce("component", "id"))
+    known = components(similar(candidates(texts)))
+    left = stored(undecided(placed(known))).join(docs.withColumnRenamed("doc_id", "id"), "id")
+    known = components(known.toDF("a", "b").union(similar(remaining(left))))
+    classes = placed(known).select(*same, F.col("component").alias("class_id"))
     return found.select("doc_id", *same).join(classes, same, "left").groupBy("doc_id").agg(F.coalesce(F.min("class_id"), "doc_id").alias("class_id"))
 
 

@@ -40,6 +40,20 @@ def test_classes(spark):
     assert remove_near_duplicates(table.limit(0)).count() == 0
 
 
+def test_large_group_of_differing_copies(spark):
+    docs = [edited(text(7), 3, i) for i in range(300)]  # most are too far from each other
+    shingles = [next(shingles_of(np.frombuffer(t.encode(), np.uint8), np.array([0, len(t.encode())])))[1] for t in docs]
+    want = list(range(300))
+    for a, x in enumerate(shingles):
+        for b in range(a):
+            if want[a] != want[b] and similarity(x, shingles[b]):
+                low, high = sorted((want[a], want[b]))
+                want = [low if c == high else c for c in want]
+    assert 20 < len(set(want)) < 280
+    rows = near_duplicates(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in rows} == dict(enumerate(want))
+
+
 def test_similarity_keeps_order():
     own = lambda t: next(shingles_of(np.frombuffer(t.encode(), np.uint8), np.array([0, len(t.encode())])))[1]
     a = text(1)
