@@ -32,14 +32,17 @@ LETTER = regex.compile(r"\p{L}")
 def learn(docs: DataFrame, sample: int = SAMPLE, size: int = DICTIONARY_BYTES) -> dict[str, bytes]:
     """A dictionary of at most ``size`` bytes per value of ``lang``.
 
-    Each is made of about ``sample`` texts, chosen by a hash of the text, of
-    which each gives an equal part.  Rows without a language or text don't count."""
+    Each is made of about ``sample`` different texts, and of one at least, chosen by
+    a hash of the text, of which each gives an equal part.  Rows without a language
+    or text don't count, copies count once."""
     known = docs.where(F.col("lang").isNotNull() & (F.length("text") > 0)).select("lang", "text")
-    shares = known.groupBy("lang").agg((F.lit(float(sample)) / F.count("*")).alias("share"))
     part = F.substring("text", 1, size // sample * 4)
-    chance = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
+    key = F.xxhash64("text")
+    chance = lambda key: F.pmod(key, F.lit(1 << 20)) / (1 << 20)
+    texts = known.select("lang", key.alias("key")).distinct()
+    shares = texts.groupBy("lang").agg((F.lit(float(sample)) / F.count("*")).alias("share"), F.min(chance(F.col("key"))).alias("least"))
     # One short row per language, so the texts needn't move to meet it.
-    rows = known.join(F.broadcast(shares), "lang").where(chance < F.col("share")).select("lang", part.alias("text"))
+    rows = known.join(F.broadcast(shares), "lang").where((chance(key) < F.col("share")) | (chance(key) == F.col("least"))).select("lang", part.alias("text"))
     found = defaultdict(list)
     for lang, text in sorted(map(tuple, rows.distinct().collect())):
         found[lang].append(text.lower().encode())

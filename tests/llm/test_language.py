@@ -22,3 +22,11 @@ def test_odd_rows(spark):
     assert rows[103][0] == "fr" and rows[None][0] == "en" and all(rows[i][0] == ("en" if i < 30 else "fr") for i in range(60))
     assert {r.lang_pred for r in identify(table, learn(table.limit(0))).collect()} == {"und"}
     assert identify(table.limit(0), learn(table)).count() == 0
+
+
+def test_copies_count_once(spark):
+    # Made-up texts for the test.
+    docs = spark.range(40_000).selectExpr("if(id < 200, concat('text number ', id), 'a copy') as text", "'en' as lang")
+    found = learn(docs.unionByName(spark.createDataFrame([("seul", "fr")], "text string, lang string")))
+    assert len(found["en"].split(b"\n")) == 201 and found["fr"] == b"seul"
+    assert set(learn(docs, sample=1)) == {"en"}
