@@ -27,6 +27,8 @@ BLOCKS = SPACED | {"html", "body", "div", "article", "section", "nav", "header",
 # An element of the key ends an open one of the values, unless one of BOUNDS lies between.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th", "caption"}, "td": {"td", "th"}, "th": {"td", "th"}, **dict.fromkeys(("tbody", "thead", "tfoot"), {"tr", "td", "th", "caption", "tbody", "thead", "tfoot"})}
 BOUNDS = {"ul", "ol", "dl", "table"}
+IN_HEAD = {"base", "link", "meta", "title", "style", "script", "noscript", "noframes", "template"}
+FOREIGN = {"svg", "math"}  # only in these does a tag like <g/> end its element
 HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I)
 SPACE = re.compile(r"[ \t\n\r\f]+")
 
@@ -34,8 +36,8 @@ SPACE = re.compile(r"[ \t\n\r\f]+")
 class Element:
     """An open element.  Its parts are texts, and blocks as (lines, space around)."""
 
-    def __init__(self, tag: str, seen: bool, exact: bool) -> None:
-        self.tag, self.seen, self.exact = tag, seen, exact
+    def __init__(self, tag: str, seen: bool, exact: bool, foreign: bool = False) -> None:
+        self.tag, self.seen, self.exact, self.foreign = tag, seen, exact, foreign
         self.parts: list[str | tuple[list[str], bool]] = []
         self.cells: list[list[list[str]]] = []  # a table's rows, of cells, of lines
 
@@ -48,8 +50,8 @@ class Page(HTMLParser):
         self.open = [Element("html", True, False)]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag == "body" and self.open[-1].tag == "head":
-            self.finish()
+        if tag not in IN_HEAD:
+            self.end_head()
         if tag in BLOCKS:
             self.end({"p"}, {*BOUNDS, "td", "th", "li", "div"})
         if tag in ENDS:
@@ -62,10 +64,17 @@ class Page(HTMLParser):
             return
         values, top = dict(attrs), self.open[-1]
         seen = top.seen and tag not in UNSEEN and "hidden" not in values and not HIDDEN.search(values.get("style") or "")
-        self.open.append(Element(tag, seen, top.exact or tag == "pre"))
+        self.open.append(Element(tag, seen, top.exact or tag == "pre", top.foreign or tag in FOREIGN))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        if tag not in VOID and self.open[-1].foreign:
+            self.finish()
+
+    def end_head(self) -> None:
+        """End an open head, as what comes next can't stand in one."""
+        while self.open[-1].tag == "head":
+            self.finish()
 
     def end(self, tags: set[str], bounds: set[str]) -> None:
         """End the outermost open element of ``tags`` above the next bound."""
@@ -84,6 +93,8 @@ class Page(HTMLParser):
             self.finish()
 
     def handle_data(self, data: str) -> None:
+        if SPACE.sub("", data):
+            self.end_head()
         top = self.open[-1]
         if top.seen:
             top.parts.append(data if top.exact else SPACE.sub(" ", data))

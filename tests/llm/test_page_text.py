@@ -16,6 +16,10 @@ CASES = {
     "<h1>T</h1><p></p><p>x &amp; &eacute;&nbsp;y</p>": "T\n\nx & é\xa0y",
     "</p></div><td>cell": "cell",
     "<dl><dt>a<dd>b<dt>c</dl>": "a\n  b\nc",
+    "<head><title>t</title><p>Hello": "Hello",
+    "<head>\n<meta charset=utf-8><title>t</title>\nHello <b>you</b>": "Hello you",
+    "<head><style>x</style><link href=y></head>a": "a",
+    "<p>a<svg/>b<svg><g/><svg/><text>c</text></svg>d</p>e": "abd\n\ne",
     "": "",
     "<": "<",
 }
