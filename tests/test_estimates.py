@@ -1,7 +1,6 @@
 """Approximate audiences stay near the exact counts, and the repeat-visit
 propensity ranks held-out outcomes better than chance."""
 
-from conftest import data_dir
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
@@ -17,7 +16,7 @@ def _close(approx, exact):
     return abs(approx - exact) <= max(2, 4 * audience.APPROX_RSD * exact)
 
 
-def test_approx_host_audience_is_near_exact(spark):
+def test_approx_host_audience_is_near_exact(spark, data_dir):
     src = Sources(spark, data_dir("sf0.01"))
     v = F.col("viewer_id")
     exact = (
@@ -32,7 +31,7 @@ def test_approx_host_audience_is_near_exact(spark):
         assert _close(r.viewers, r._viewers) and _close(r.engaged_viewers, r._engaged), r
 
 
-def test_approx_weekly_cube_is_near_exact(spark):
+def test_approx_weekly_cube_is_near_exact(spark, data_dir):
     root = data_dir("sf0.01")
     keys = ["show_start_week", "origin_domain", "is_silent_show", "is_engaged_viewer",
             "is_giveaway_show", "repeat_host_viewer_bucket"]
@@ -50,7 +49,7 @@ def test_approx_weekly_cube_is_near_exact(spark):
                 assert _close(r[c], r[f"_{c}"]), (c, r)
 
 
-def test_propensity_ranks_held_out_returns(spark):
+def test_propensity_ranks_held_out_returns(spark, data_dir):
     src = Sources(spark, data_dir("sf0.01"))
     scores = propensity.repeat_visit_propensity(src, "2025-02")
     outcome = propensity.next_month_outcome(src, "2025-02")

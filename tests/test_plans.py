@@ -4,7 +4,6 @@ nested-loop join and no Python evaluation."""
 import inspect
 
 import pytest
-from conftest import data_dir
 
 from hostlens import queries
 
@@ -24,7 +23,7 @@ NAMES = sorted(
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_plan_uses_built_in_operators(spark, name, capsys):
+def test_plan_uses_built_in_operators(spark, name, capsys, data_dir):
     df = getattr(queries, name)(spark, data_dir("sf0.001"))
     df.explain("formatted")
     plan = capsys.readouterr().out

@@ -2,7 +2,6 @@
 bound their parts, and deeper loyalty never exceeds shallower loyalty."""
 
 import pytest
-from conftest import data_dir
 from pyspark.sql import functions as F
 
 from hostlens import queries
@@ -18,7 +17,7 @@ ADDITIVE = ["total_orders", "total_order_items", "total_order_gmv"]
 
 
 @pytest.mark.parametrize("dataset", DATASETS)
-def test_viewer_buckets_add_up_to_the_viewers_of_each_week(spark, dataset):
+def test_viewer_buckets_add_up_to_the_viewers_of_each_week(spark, dataset, data_dir):
     root = data_dir(dataset)
     buckets = queries.weekly_viewer_buckets(spark, root)
     per_week = buckets.groupBy("show_start_week", "origin_domain").agg(F.sum("count_unique_viewer").alias("n"))
@@ -28,7 +27,7 @@ def test_viewer_buckets_add_up_to_the_viewers_of_each_week(spark, dataset):
 
 
 @pytest.mark.parametrize("dataset", DATASETS)
-def test_engagement_subtotal_bounds_its_parts(spark, dataset):
+def test_engagement_subtotal_bounds_its_parts(spark, dataset, data_dir):
     cube = queries.weekly_engagement_cube(spark, data_dir(dataset))
     rest = [k for k in CUBE_KEYS if k != "is_engaged_viewer"]
     total = cube.where(F.col("is_engaged_viewer") == "All").select(
@@ -47,7 +46,7 @@ def test_engagement_subtotal_bounds_its_parts(spark, dataset):
 
 
 @pytest.mark.parametrize("dataset", DATASETS)
-def test_deeper_loyalty_never_exceeds_shallower(spark, dataset):
+def test_deeper_loyalty_never_exceeds_shallower(spark, dataset, data_dir):
     rows = queries.host_loyalty(spark, data_dir(dataset)).collect()
     assert rows
     for r in rows:
