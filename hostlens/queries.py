@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hostlens.config import DEFAULTS, Params
 from hostlens.plans import (
-    activity, affinity, audience, generation, incremental, jobs, parts, propensity, segment_history, weekly,
+    activity, affinity, audience, common_audiences, generation, incremental, jobs, parts, propensity, segment_history, weekly,
 )
 from hostlens.plans import shortlist as sl
 from hostlens.sources.tables import Sources, table_path, table_version
@@ -258,6 +258,14 @@ def giveaway_conversion(spark: SparkSession, root: str, params: Params = DEFAULT
     return activity.giveaway_conversion(src.show_views, src.live_shows, src.show_orders)
 
 
+def similar_hosts(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
+    return common_audiences.similar_hosts(Sources(spark, root))
+
+
+def viewer_host_recommendations(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
+    return common_audiences.viewer_host_recommendations(Sources(spark, root), params)
+
+
 def repeat_visit_propensity(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
     return propensity.repeat_visit_propensity(Sources(spark, root), params.month)
 
