@@ -124,7 +124,9 @@ def draw(weighed: DataFrame, percent: int = 5, min_words: int = 20) -> DataFrame
     smaller id; null for all others.
 
     The rows are sorted over all tasks.  Each keeps its place in its part of the
-    order, and only the sizes of the parts are put together."""
+    order, and only the sizes of the parts are put together.  They are stored before,
+    as a sort over all tasks first reads its input to find the parts."""
+    weighed = stored(weighed)
     able = F.col("n_words") >= min_words
     order = [able.desc(), F.desc("score"), F.asc("doc_id"), F.desc("n_features")]
     place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)

@@ -8,21 +8,21 @@ order: likely if few edits lie between them, unlikely if they only share
 passages or words.
 
 Documents that agree in a table are candidates.  They are verified by aligning
-both shingle sequences: similarity is the number of shingles that can be matched
-in order over the number in either text.  At similarity ``s`` no match can shift
-by more than ``1 - s`` of that number, so the alignment looks at that band only.
-
-Texts with the same words are one text from the start.  In each group that
-agrees in a table, every text is first compared with ``LEADERS`` others, the first
-of the group in as many random orders.  That links most of what is similar at a
-cost in proportion to the rows.  Where a group then still has texts in different
-classes that were not compared, an exact join finds the similar ones: two such
-texts must share one of their rarest shingles, so only those that do are aligned.
+their words: similarity is the number of words that can be matched in order over
+the number in either text.  At similarity ``s`` no match can shift by more than
+``1 - s`` of that number, so the alignment looks at that band only.
+
+Texts with the same words are one text from the start, known by a 64-bit hash of
+them.  In each group that agrees in a table, every text is first compared with
+``LEADERS`` others, the first of the group in as many random orders.  That links
+most of what is similar at a cost in proportion to the rows.  Where texts of a
+group are in different classes still, all of them are compared: they are dealt
+into blocks, every two blocks meet in one task, and only the links that join two
+classes leave it.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,24 +34,25 @@ from pyspark.sql import types as T
 from hostlens.llm.components import components
 from hostlens.llm.decontamination import window_hashes, words_of
 from hostlens.llm.stored import stored
-from hostlens.llm.textbuf import byte_view, hash_spans, list_column, map_texts, mix, slices
+from hostlens.llm.textbuf import hash_spans, list_column, map_texts, mix
 
 SHINGLE = 5
 SIMILARITY = 0.8
 TABLES = 24
-PICKED = 5
-LEADERS = 5
+PICKED = 2
+LEADERS = 3
 SHORT = 30
-AGREED = 10
-COUNTERS = 1 << 20
+BLOCK = 400  # texts of a group
+BINS = 256
+DIGEST = "digest of the text"
 
 SEEDS = mix(np.arange(1, 2 * TABLES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 FIELDS = [
+    T.StructField("same", T.LongType()),
     T.StructField("size", T.LongType()),
-    T.StructField("words", T.LongType()),
     T.StructField("keys", T.ArrayType(T.LongType())),
-    T.StructField("least", T.ArrayType(T.IntegerType())),
+    T.StructField("words", T.ArrayType(T.IntegerType())),
 ]
 
 
@@ -66,209 +67,194 @@ def labelled(shingles: np.ndarray) -> np.ndarray:
     return out
 
 
-def shingles_of(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Word hashes and labelled shingles of each document; fewer words than a
-    shingle are one."""
-    lower, starts, ends = words_of(data, offsets)
-    words, at = hash_spans(lower, starts, ends), np.searchsorted(starts, offsets)
-    for a, b in zip(at[:-1], at[1:], strict=True):
-        yield words[a:b], labelled(window_hashes(words[a:b], min(SHINGLE, b - a))) if b > a else words[a:b]
-
-
-def ordered_minima(shingles: np.ndarray, seeds: np.ndarray, picked: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per seed, a hash of the ``picked`` smallest shingles in text order, and the smallest."""
-    keys, least = np.empty(len(seeds), np.uint64), np.empty(len(seeds), np.uint64)
+def ordered_minima(shingles: np.ndarray, seeds: np.ndarray, picked: int) -> np.ndarray:
+    """Per seed, a hash of the ``picked`` smallest shingles in text order."""
+    keys = np.empty(len(seeds), np.uint64)
     picked, step = min(picked, len(shingles)), max(1, (1 << 20) // len(shingles))
     for i in range(0, len(seeds), step):
         ranks = mix(shingles ^ seeds[i : i + step, None])
         at = np.argpartition(ranks, picked - 1, axis=1)[:, :picked] if picked < len(shingles) else np.tile(np.arange(picked), (len(ranks), 1))
         at.sort(axis=1)
-        least[i : i + step] = np.take_along_axis(ranks, at, 1).min(axis=1)
         total = np.zeros(len(ranks), np.uint64)
         for k in range(picked):
             total = mix(total + shingles[at[:, k]])
         keys[i : i + step] = total
-    return keys, least
+    return keys
 
 
 def sketch(data: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
-    """The columns of ``FIELDS``: number of shingles, a hash of all words, one key
-    per table and the smallest shingle of each.  Short texts, where an edit
-    changes a large part of the shingles, get as many keys again of one each."""
-    size, same, keys, least, counts = [], [], [], [], []
-    for words, shingles in shingles_of(data, offsets):
-        size.append(len(shingles))
-        same.append(window_hashes(words, 1) @ np.multiply.accumulate(np.full(len(words), 0xD1342543DE82EF95, np.uint64)) if len(words) else np.uint64(0))
-        found = []
-        if len(shingles):
-            found, low = ordered_minima(shingles, SEEDS[:TABLES], PICKED)
-            least.append(low.astype(np.uint32).view(np.int32))
-            if len(shingles) <= SHORT:
-                found = np.append(found, ordered_minima(shingles, SEEDS[TABLES:], 1)[0])
-            keys.append(found.view(np.int64))
-        counts.append(len(found))
-    counts = np.array(counts)
-    flat = lambda parts, kind: np.concatenate([*parts, np.empty(0, kind)])
+    """The columns of ``FIELDS``: a hash of all words, their number, one key per table
+    and a hash of each word.  Short texts, where an edit changes a large part of the
+    shingles, get as many keys again of one shingle each."""
+    lower, starts, ends = words_of(data, offsets)
+    words, at = hash_spans(lower, starts, ends), np.searchsorted(starts, offsets)
+    same, keys = [], []
+    for a, b in zip(at[:-1], at[1:], strict=True):
+        own = words[a:b]
+        if not len(own):
+            same.append(np.uint64(0))
+            keys.append(own)
+            continue
+        same.append(mix(own @ np.multiply.accumulate(np.full(len(own), 0xD1342543DE82EF95, np.uint64)) + np.array([len(own)], np.uint64))[0])
+        shingles = labelled(window_hashes(own, min(SHINGLE, len(own))))
+        keys.append(ordered_minima(shingles, SEEDS[:TABLES], PICKED))
+        if len(shingles) <= SHORT:
+            keys[-1] = np.append(keys[-1], ordered_minima(shingles, SEEDS[TABLES:], 1))
+    size = np.diff(at)
     return [
-        pa.array(size, pa.int64()),
         pa.array(np.array(same, np.uint64).view(np.int64)),
-        list_column(flat(keys, np.int64), counts, pa.int64()),
-        list_column(flat(least, np.int32), np.where(counts > 0, TABLES, 0), pa.int32()),
+        pa.array(size, pa.int64()),
+        list_column(np.concatenate([*keys, np.empty(0, np.uint64)]).view(np.int64), np.array([len(k) for k in keys], np.int64), pa.int64()),
+        list_column(words.astype(np.uint32).view(np.int32), size, pa.int32()),
     ]
 
 
 def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
-    """Shingles matched in order over all shingles of both; 0 if below ``least``."""
-    total, order = len(a) + len(b), np.argsort(b)
-    place = np.minimum(np.searchsorted(b, a, sorter=order), len(b) - 1)
-    i = np.flatnonzero(b[order[place]] == a)
-    j = order[place[i]]
+    """Words matched in order over all words of both texts; 0 if below ``least``.
+
+    The longest common sequence is found for a whole row of the alignment at once:
+    a number holds one bit for each word of ``b``, zero where the sequence grows."""
+    total = len(a) + len(b)
     enough = least * total / (1 + least)  # matches needed to reach least
-    i, j = (x[np.abs(i - j) <= total - 2 * enough + 1] for x in (i, j))
-    if len(j) < enough - 1e-9:
+    if min(len(a), len(b)) < enough - 1e-9:
         return 0.0
-    ends: list[int] = []  # the smallest end of an ascending run, by its length
-    for x in j.tolist():
-        at = bisect_left(ends, x)
-        ends[at : at + 1] = [x]
-    value = len(ends) / (total - len(ends))
+    short = min(len(a), len(b))
+    differ = np.flatnonzero(a[:short] != b[:short])
+    start = int(differ[0]) if len(differ) else short
+    differ = np.flatnonzero(a[len(a) - short + start :][::-1] != b[len(b) - short + start :][::-1])
+    end = int(differ[0]) if len(differ) else short - start
+    a, b = a[start : len(a) - end].tolist(), b[start : len(b) - end].tolist()
+    places: dict[int, int] = {}
+    for j, word in enumerate(b):
+        places[word] = places.get(word, 0) | 1 << j
+    width = int(total - 2 * enough) + 1
+    every, band = (1 << len(b)) - 1, (1 << 2 * width + 1) - 1
+    row = every
+    for i, word in enumerate(a):
+        if found := places.get(word, 0):
+            found &= band << i - width if i > width else band >> width - i
+            grown = row & found
+            row = (row + grown | row - grown) & every
+    matched = start + end + len(b) - row.bit_count()
+    value = matched / (total - matched)
     return value if value >= least - 1e-9 else 0.0
 
 
 def verified(pairs: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``, ``text_a``, ``text_b``) of similar texts."""
+    """The pairs (``a``, ``b``, ``words_a``, ``words_b``) of similar texts."""
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:
-            keep = []
-            for k in range(0, len(batch), 64):
-                sides = [shingles_of(*_own(batch.column(c).slice(k, 64))) for c in (2, 3)]
-                keep += [similarity(x, y) > 0 for (_, x), (_, y) in zip(*sides, strict=True)]
-            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+            x, y = (lists(batch.column(c)) for c in (2, 3))
+            yield batch.select([0, 1]).filter(pa.array([similarity(p, q) > 0 for p, q in zip(x, y, strict=True)], pa.bool_()))
 
-    return pairs.select("a", "b", "text_a", "text_b").mapInArrow(batches, "a long, b long")
+    return pairs.select("a", "b", "words_a", "words_b").mapInArrow(batches, "a long, b long")
 
 
-def _own(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = byte_view(column)
-    return data[offsets[0] : offsets[-1]], offsets - offsets[0]
+def lists(column: pa.Array) -> Iterator[np.ndarray]:
+    """The lists of a column as arrays."""
+    values, at = column.values.to_numpy(), column.offsets.to_numpy()
+    return (values[a:b] for a, b in zip(at[:-1], at[1:], strict=True))
 
 
-def groups(rows: DataFrame) -> DataFrame:
-    """Groups of ``rows`` (``id``, ``component``, ``table``, ``key``) that agree in a
-    table: their number of texts, their leaders, and whether they are ``split``
-    between components."""
+def groups(texts: DataFrame) -> DataFrame:
+    """Groups of ``texts`` (``id``, ``component``, ``keys``) that agree in a table and are
+    split between components: their number of texts and their leaders."""
+    rows = texts.select("id", "component", F.posexplode("keys").alias("table", "key"))
     turn = lambda k: F.min(F.struct(F.xxhash64("id", F.lit(k)), "id"))["id"]
     leaders = F.array_distinct(F.array(*[turn(k) for k in range(LEADERS)])).alias("leaders")
-    split = (F.min("component") < F.max("component")).alias("split")
-    return rows.groupBy("table", "key").agg(F.count("*").alias("n"), leaders, split).where("n > 1")
+    split = F.min("component") < F.max("component")
+    return rows.groupBy("table", "key").agg(F.count("*").alias("n"), leaders, split.alias("split")).where("split").drop("split")
 
 
 def candidates(texts: DataFrame) -> DataFrame:
-    """Pairs (``a`` < ``b``) of a text and a leader to verify, of ``texts`` (``id``,
-    ``size``, ``keys``, ``least``)."""
-    rows = texts.select("id", F.col("id").alias("component"), F.posexplode("keys").alias("table", "key"))
-    pairs = rows.join(groups(rows).drop("n", "split"), ["table", "key"]).select("id", F.explode("leaders").alias("leader")).where("id <> leader")
+    """Pairs (``a`` < ``b``) of a text and a leader to verify, with their words."""
+    rows = texts.select("id", F.posexplode("keys").alias("table", "key"))
+    pairs = rows.join(groups(texts).drop("n"), ["table", "key"]).select("id", F.explode("leaders").alias("leader")).where("id <> leader")
     pairs = pairs.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
-    side = lambda c: texts.select(F.col("id").alias(c), F.col("size").alias(f"size_{c}"), F.col("least").alias(f"least_{c}"))
-    agreed = F.aggregate(F.zip_with("least_a", "least_b", lambda x, y: (x == y).cast("int")), F.lit(0), lambda s, x: s + x)
+    size = lambda c: texts.select(F.col("id").alias(c), F.col("size").alias(f"size_{c}"))
     close = F.least("size_a", "size_b") >= SIMILARITY * F.greatest("size_a", "size_b")
-    return pairs.join(side("a"), "a").join(side("b"), "b").where(close & (agreed >= AGREED)).select("a", "b")
-
-
-def undecided(texts: DataFrame) -> DataFrame:
-    """``id``, ``component`` and ``size`` of the ``texts`` (with ``keys`` too) in
-    groups that are split between components and have pairs without a leader."""
-    rows = texts.select("id", "component", F.posexplode("keys").alias("table", "key"))
-    left = groups(rows).where("split and n > size(leaders) + 1").select("table", "key")
-    return texts.select("id", "component", "size").join(rows.join(left, ["table", "key"]).select("id").distinct(), "id")
-
-
-def commonness(docs: DataFrame) -> np.ndarray:
-    """How often the shingles of ``text`` occur, those with equal low bits together."""
-
-    def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTERS, np.int64)
-        for batch in source:
-            data, offsets = byte_view(batch.column(0))
-            for lo, hi in slices(offsets):
-                for _, shingles in shingles_of(data[offsets[lo] : offsets[hi]], offsets[lo : hi + 1] - offsets[lo]):
-                    np.add.at(counts, shingles & np.uint64(COUNTERS - 1), 1)
-        used = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["counter", "n"])
-
-    found = docs.select("text").mapInArrow(batches, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(COUNTERS, np.int64)
-    counts[found["counter"].to_numpy()] = found["n"].to_numpy()
-    return counts
-
-
-def rarest(docs: DataFrame) -> DataFrame:
-    """The columns of ``docs`` packed as ``row``, without ``text``, and the ``rare``
-    shingles of each: so many of the rarest that texts of enough similarity have
-    one in common.
-
-    A similar text has at least the share ``SIMILARITY`` of a text's shingles.  In
-    any one order of all shingles, the first shared one thus comes before that
-    share is all that is left."""
-    known = docs.sparkSession.sparkContext.broadcast(commonness(docs))
-
-    def work(data: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
-        rare = []
-        for _, shingles in shingles_of(data, offsets):
-            order = np.lexsort((shingles, known.value[shingles & np.uint64(COUNTERS - 1)]))
-            rare.append(shingles[order[: len(shingles) - int(np.ceil(SIMILARITY * len(shingles) - 1e-6)) + 1]])
-        return [list_column(np.concatenate([*rare, np.empty(0, np.uint64)]).view(np.int64), np.array([len(x) for x in rare], np.int64), pa.int64())]
-
-    return map_texts(docs, work, [T.StructField("rare", T.ArrayType(T.LongType()))], carry=[c for c in docs.columns if c != "text"])
-
-
-def remaining(docs: DataFrame) -> DataFrame:
-    """Pairs (``a`` < ``b``) to verify of all ``docs`` (``id``, ``component``, ``size``,
-    ``text``) in different components.
-
-    The texts of the component that has most of a shingle meet only the others,
-    so a large class costs no more than its size for each text outside it."""
-    rows = stored(rarest(docs).select("row.*", "rare")).select("id", "component", "size", F.explode("rare").alias("shingle"))
-    parts = rows.groupBy("shingle", "component").agg(F.count("*").alias("n"))
-    shared = parts.groupBy("shingle").agg(F.count("*").alias("parts"), F.max(F.struct("n", "component"))["component"].alias("main")).where("parts > 1")
-    rows = stored(rows.join(shared.drop("parts"), "shingle"))
-    side = lambda c, x: x.select("shingle", F.col("id").alias(f"id_{c}"), F.col("component").alias(f"component_{c}"), F.col("size").alias(f"size_{c}"))
-    close = F.least("size_x", "size_y") >= SIMILARITY * F.greatest("size_x", "size_y")
-    pairs = side("x", rows.where("component <> main")).join(side("y", rows), "shingle").where(close & F.expr("component_x <> component_y"))
-    return pairs.select(F.least("id_x", "id_y").alias("a"), F.greatest("id_x", "id_y").alias("b")).distinct()
+    pairs = stored(pairs.join(size("a"), "a").join(size("b"), "b").where(close).select("a", "b"))
+    words = lambda c: texts.select(F.col("id").alias(c), F.col("words").alias(f"words_{c}"))
+    return pairs.join(words("a"), "a").join(words("b"), "b")
+
+
+def links_of_block(rows: pa.Table) -> pa.Table:
+    """Links that join classes between the ``asked`` and the other texts (``id``,
+    ``component``, ``words``).
+
+    Texts can only be similar if enough of their words are the same in any order;
+    words counted in ``BINS`` bins bound that from above."""
+    ids, component = rows["id"].to_pylist(), rows["component"].to_numpy().copy()
+    words = list(lists(rows["words"].combine_chunks()))
+    size = np.array([len(w) for w in words])
+    bins = np.stack([np.bincount(w & BINS - 1, minlength=BINS) for w in words]).astype(np.int32)
+    asked = rows["asked"].to_numpy()
+    rest, found = np.flatnonzero(~asked), []
+    for i in np.flatnonzero(asked):
+        total = size[rest] + size[i]
+        most = (total - np.abs(bins[rest] - bins[i]).sum(axis=1)) / 2
+        for j in rest[(component[rest] != component[i]) & (most >= SIMILARITY * total / (1 + SIMILARITY) - 1e-9)]:
+            if component[i] != component[j] and similarity(words[i], words[j]):
+                found.append((ids[i], ids[j]))
+                component[component == component[i]] = component[j]
+    return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+
+def remaining(texts: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) between the components of ``texts`` in groups that are split
+    and have pairs without a leader.
+
+    The texts outside a group's largest component ask, and all texts are asked.
+    Blocks of either meet, so a large class is sent once for each block outside it."""
+    left = groups(texts).where("n > size(leaders) + 1").select("table", "key")
+    rows = texts.select("id", "component", F.posexplode("keys").alias("table", "key")).join(left, ["table", "key"])
+    parts = rows.groupBy("table", "key", "component").agg(F.count("*").alias("n"))
+    blocks = lambda n: F.ceil(n / BLOCK).cast("int")
+    main = F.max(F.struct("n", "component"))
+    sizes = parts.groupBy("table", "key").agg(main["component"].alias("main"), blocks(F.sum("n") - main["n"]).alias("asking"), blocks(F.sum("n")).alias("all"))
+    rows = rows.join(sizes, ["table", "key"])
+    block = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
+    upto = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
+    place = lambda asked, x, y: F.struct(F.lit(asked).alias("asked"), x.alias("x"), y.alias("y"))
+    answers = F.transform(upto("asking"), lambda x: place(False, x, block("all")))
+    asks = F.when(F.col("component") != F.col("main"), F.transform(upto("all"), lambda y: place(True, block("asking"), y))).otherwise(F.array())
+    rows = stored(rows.select("id", "table", "key", F.explode(F.concat(answers, asks)).alias("at")).select("id", "table", "key", "at.*"))
+    met = rows.join(texts.select("id", "component", "words"), "id")
+    return met.groupBy("table", "key", "x", "y").applyInArrow(links_of_block, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``class_id`` of every document of ``docs`` (``doc_id``,
-    ``text``); documents of one class are near duplicates, directly or by way of
-    others, and the class is named by its smallest id.
-
-    A text without words, as null or empty ones, is like no other.  Rows that
-    repeat an id count once, rows without an id are left out."""
-    docs = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
-    found = stored(map_texts(docs, sketch, FIELDS, carry=["doc_id"]).select("row.doc_id", *[f.name for f in FIELDS]))
-    same = ["words", "size"]
-    texts = found.where("size > 0").groupBy(*same).agg(F.min(F.struct("doc_id", "keys", "least")).alias("x"))
-    texts = stored(texts.select(*same, F.col("x.doc_id").alias("id"), "x.keys", "x.least"))
-    side = lambda c: docs.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}"))
-    similar = lambda pairs: verified(stored(pairs).join(side("a"), "a").join(side("b"), "b"))
+    """``doc_id``, ``digest`` (a hash of the text), ``class_id`` and ``kept`` of every
+    document of ``docs`` (``doc_id``, ``text``).  Documents of one class are near
+    duplicates, directly or by way of others; the class is named by its smallest id,
+    and of its documents only the first is ``kept``: that with this id, and one of
+    them if different texts share it.
+
+    A text without words, as null or empty ones, is like no other.  Rows that repeat
+    both id and text count once, those without an id are left out."""
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("digest")).where(F.col("doc_id").isNotNull())
+    found = stored(map_texts(docs, sketch, FIELDS, carry=["doc_id", "digest"]).select(F.col("row").alias("doc"), *[f.name for f in FIELDS]))
+    first = found.where("size > 0").groupBy("same").agg(F.min("doc").alias("doc"))
+    texts = found.join(first, ["same", "doc"]).dropDuplicates(["same"])
+    texts = stored(texts.select(F.col("same").alias("id"), "doc", "size", "keys", "words"))
     placed = lambda known: texts.join(known, texts.id == known.node, "left").withColumn("component", F.coalesce("component", "id"))
-    known = components(similar(candidates(texts)))
-    left = stored(undecided(placed(known))).join(docs.withColumnRenamed("doc_id", "id"), "id")
-    known = components(known.toDF("a", "b").union(similar(remaining(left))))
-    classes = placed(known).select(*same, F.col("component").alias("class_id"))
-    return found.select("doc_id", *same).join(classes, same, "left").groupBy("doc_id").agg(F.coalesce(F.min("class_id"), "doc_id").alias("class_id"))
+    known = components(verified(candidates(texts.withColumn("component", F.col("id")))))
+    known = components(known.toDF("a", "b").union(remaining(stored(placed(known)))))
+    places = stored(placed(known).select(F.col("id").alias("same"), "doc", "component"))
+    classes = places.join(places.groupBy("component").agg(F.min("doc").alias("first")), "component").select("same", "first")
+    rows = found.select("doc", "same").distinct().join(classes, "same", "left").withColumn("first", F.coalesce("first", "doc"))
+    return rows.select("doc.*", F.col("first.doc_id").alias("class_id"), (F.col("doc") == F.col("first")).alias("kept"))
 
 
 def remove_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with the first document of each class of near duplicates, and one
-    row per id.  Rows without an id stay."""
-    first = near_duplicates(docs).where("doc_id = class_id").select("doc_id")
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where(F.col("doc_id").isNull()))
+    """``docs`` with the first document of each class of near duplicates.  Texts without
+    words stay, once for each id, and so do all rows without an id."""
+    first = near_duplicates(docs).where("kept").select("doc_id", F.col("digest").alias(DIGEST))
+    kept = docs.withColumn(DIGEST, F.xxhash64("text")).join(first, ["doc_id", DIGEST], "left_semi")
+    return kept.dropDuplicates(["doc_id", DIGEST]).select(docs.columns).unionByName(docs.where(F.col("doc_id").isNull()))
 
 
 def document_classes(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its class of near duplicates, and whether it stays."""
-    return near_duplicates(spark.read.parquet(f"{root}/documents.parquet")).withColumn("kept", F.expr("doc_id = class_id"))
+    return near_duplicates(spark.read.parquet(f"{root}/documents.parquet")).select("doc_id", "class_id", "kept")
