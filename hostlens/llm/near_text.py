@@ -157,20 +157,19 @@ def lists(column: pa.Array) -> Iterator[np.ndarray]:
     return (values[a:b] for a, b in zip(at[:-1], at[1:], strict=True))
 
 
-def groups(texts: DataFrame) -> DataFrame:
-    """Groups of ``texts`` (``id``, ``component``, ``keys``) that agree in a table and are
-    split between components: their number of texts and their leaders."""
-    rows = texts.select("id", "component", F.posexplode("keys").alias("table", "key"))
-    turn = lambda k: F.min(F.struct(F.xxhash64("id", F.lit(k)), "id"))["id"]
-    leaders = F.array_distinct(F.array(*[turn(k) for k in range(LEADERS)])).alias("leaders")
-    split = F.min("component") < F.max("component")
-    return rows.groupBy("table", "key").agg(F.count("*").alias("n"), leaders, split.alias("split")).where("split").drop("split")
+def groups(rows: DataFrame) -> DataFrame:
+    """Groups of ``rows`` (``id``, ``component``, ``key``) that agree in a table and are split
+    between components: their number of texts and their leaders.
 
+    Ids are hashes, so their order after flipping some bits is as good as random."""
+    turn = lambda k: F.min(F.col("id").bitwiseXOR(int(SEEDS[k].view(np.int64)))).bitwiseXOR(int(SEEDS[k].view(np.int64)))
+    counts = rows.groupBy("key").agg(F.count("*").alias("n"), *[turn(k).alias(f"leader_{k}") for k in range(LEADERS)], F.min("component").alias("low"), F.max("component").alias("high"))
+    return counts.where("low < high").select("key", "n", F.array_distinct(F.array(*[f"leader_{k}" for k in range(LEADERS)])).alias("leaders"))
 
-def candidates(texts: DataFrame) -> DataFrame:
+
+def candidates(rows: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs (``a`` < ``b``) of a text and a leader to verify, with their words."""
-    rows = texts.select("id", F.posexplode("keys").alias("table", "key"))
-    pairs = rows.join(groups(texts).drop("n"), ["table", "key"]).select("id", F.explode("leaders").alias("leader")).where("id <> leader")
+    pairs = rows.join(groups(rows.withColumn("component", F.col("id"))), "key").select("id", F.explode("leaders").alias("leader")).where("id <> leader")
     pairs = pairs.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
     size = lambda c: texts.select(F.col("id").alias(c), F.col("size").alias(f"size_{c}"))
     close = F.least("size_a", "size_b") >= SIMILARITY * F.greatest("size_a", "size_b")
@@ -201,27 +200,26 @@ def links_of_block(rows: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
 
-def remaining(texts: DataFrame) -> DataFrame:
-    """Links (``a``, ``b``) between the components of ``texts`` in groups that are split
-    and have pairs without a leader.
+def remaining(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) between components in groups of ``rows`` (``id``, ``component``,
+    ``key``) that are split and have pairs without a leader.
 
     The texts outside a group's largest component ask, and all texts are asked.
     Blocks of either meet, so a large class is sent once for each block outside it."""
-    left = groups(texts).where("n > size(leaders) + 1").select("table", "key")
-    rows = texts.select("id", "component", F.posexplode("keys").alias("table", "key")).join(left, ["table", "key"])
-    parts = rows.groupBy("table", "key", "component").agg(F.count("*").alias("n"))
+    rows = rows.join(groups(rows).where("n > size(leaders) + 1").select("key"), "key")
+    parts = rows.groupBy("key", "component").agg(F.count("*").alias("n"))
     blocks = lambda n: F.ceil(n / BLOCK).cast("int")
     main = F.max(F.struct("n", "component"))
-    sizes = parts.groupBy("table", "key").agg(main["component"].alias("main"), blocks(F.sum("n") - main["n"]).alias("asking"), blocks(F.sum("n")).alias("all"))
-    rows = rows.join(sizes, ["table", "key"])
+    sizes = parts.groupBy("key").agg(main["component"].alias("main"), blocks(F.sum("n") - main["n"]).alias("asking"), blocks(F.sum("n")).alias("all"))
+    rows = rows.join(sizes, "key")
     block = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
     upto = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
     place = lambda asked, x, y: F.struct(F.lit(asked).alias("asked"), x.alias("x"), y.alias("y"))
     answers = F.transform(upto("asking"), lambda x: place(False, x, block("all")))
     asks = F.when(F.col("component") != F.col("main"), F.transform(upto("all"), lambda y: place(True, block("asking"), y))).otherwise(F.array())
-    rows = stored(rows.select("id", "table", "key", F.explode(F.concat(answers, asks)).alias("at")).select("id", "table", "key", "at.*"))
-    met = rows.join(texts.select("id", "component", "words"), "id")
-    return met.groupBy("table", "key", "x", "y").applyInArrow(links_of_block, "a long, b long")
+    rows = stored(rows.select("id", "component", "key", F.explode(F.concat(answers, asks)).alias("at")).select("id", "component", "key", "at.*"))
+    met = rows.join(texts.select("id", "words"), "id")
+    return met.groupBy("key", "x", "y").applyInArrow(links_of_block, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -234,17 +232,23 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     A text without words, as null or empty ones, is like no other.  Rows that repeat
     both id and text count once, those without an id are left out."""
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("digest")).where(F.col("doc_id").isNotNull())
-    found = stored(map_texts(docs, sketch, FIELDS, carry=["doc_id", "digest"]).select(F.col("row").alias("doc"), *[f.name for f in FIELDS]))
-    first = found.where("size > 0").groupBy("same").agg(F.min("doc").alias("doc"))
-    texts = found.join(first, ["same", "doc"]).dropDuplicates(["same"])
-    texts = stored(texts.select(F.col("same").alias("id"), "doc", "size", "keys", "words"))
-    placed = lambda known: texts.join(known, texts.id == known.node, "left").withColumn("component", F.coalesce("component", "id"))
-    known = components(verified(candidates(texts.withColumn("component", F.col("id")))))
-    known = components(known.toDF("a", "b").union(remaining(stored(placed(known)))))
-    places = stored(placed(known).select(F.col("id").alias("same"), "doc", "component"))
-    classes = places.join(places.groupBy("component").agg(F.min("doc").alias("first")), "component").select("same", "first")
-    rows = found.select("doc", "same").distinct().join(classes, "same", "left").withColumn("first", F.coalesce("first", "doc"))
-    return rows.select("doc.*", F.col("first.doc_id").alias("class_id"), (F.col("doc") == F.col("first")).alias("kept"))
+    sketches = map_texts(docs, sketch, FIELDS, carry=["doc_id", "digest"])
+    found = stored(sketches.select(F.monotonically_increasing_id().alias("place"), F.col("row").alias("doc"), *[f.name for f in FIELDS]))
+    known = found.where("size > 0").groupBy(F.col("same").alias("id")).agg(F.min(F.struct("doc", "place")).alias("first"), F.first("keys").alias("keys"))
+    known = stored(known.select("id", "first.*", "keys"))
+    # Most keys are of one text.  Only texts that share one go on, and only their words are moved.
+    rows = known.select("id", F.explode(F.array_distinct("keys")).alias("key"))
+    rows = stored(rows.join(rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "key"))
+    wanted = known.select("id", "place").join(rows.select("id").distinct(), "id")
+    texts = stored(found.select("place", "size", "words").join(wanted.hint("merge"), "place").drop("place"))
+
+    placed = lambda frame, links: frame.join(links, frame.id == links.node, "left").drop("node").withColumn("component", F.coalesce("component", "id"))
+    links = components(verified(candidates(rows, texts)))
+    links = components(links.toDF("a", "b").union(remaining(stored(placed(rows, links)), texts)))
+    places = stored(placed(known.select("id", "doc"), links))
+    classes = places.join(places.groupBy("component").agg(F.min("doc").alias("first")), "component").select(F.col("id").alias("same"), "first")
+    result = found.select("doc", "same").distinct().join(classes, "same", "left").withColumn("first", F.coalesce("first", "doc"))
+    return result.select("doc.*", F.col("first.doc_id").alias("class_id"), (F.col("doc") == F.col("first")).alias("kept"))
 
 
 def remove_near_duplicates(docs: DataFrame) -> DataFrame:
