@@ -14,8 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hostlens.config import DEFAULTS, Params, date_lit
 from hostlens.functions.columns import silent_test, week_start
 from hostlens.operators.orders import distinct_orders
+from hostlens.plans.parts import host_segment_at_period_start
+from hostlens.sources.tables import Sources
 
 
 def host_activity_retention(shows: DataFrame) -> DataFrame:
@@ -85,3 +88,17 @@ def giveaway_conversion(src_views: DataFrame, shows: DataFrame, orders: DataFram
         .select("creator_id", F.col("_week").cast("string").alias("show_start_week"), "giveaway_entrants",
                 "converted_entrants")
     )
+
+
+def host_churn_by_segment(src: Sources, p: Params = DEFAULTS) -> DataFrame:
+    """Per month and host segment, hosts who ran live shows and how many of them ran
+    none in the next month, for all months whose next one is complete.
+
+    A host counts under each segment label in force at the month's start."""
+    live = src.live_shows.where(F.col("start_at").isNotNull() & ~silent_test()).select("show_id", "creator_id", F.trunc("start_at", "month").alias("_month"))
+    active = live.select("creator_id", "_month").distinct()
+    again = active.select("creator_id", F.add_months("_month", -1).alias("_month"), F.lit(1).alias("_again"))
+    labels = host_segment_at_period_start(src, p, "month").join(live.select("show_id", "_month"), "show_id").select("creator_id", "_month", "host_segment").distinct()
+    rows = labels.where(F.add_months("_month", 2) <= date_lit(p.window_end)).join(again, ["creator_id", "_month"], "left")
+    counts = rows.groupBy("_month", "host_segment").agg(F.count("*").alias("active_hosts"), (F.count("*") - F.count("_again")).alias("churned_hosts"))
+    return counts.select(F.date_format("_month", "yyyy-MM").alias("show_start_month"), "host_segment", "active_hosts", "churned_hosts")

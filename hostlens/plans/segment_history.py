@@ -41,3 +41,18 @@ def segment_interval_coalescing(segments: DataFrame) -> DataFrame:
     return merged.select(
         *key, "start_date", F.when(F.col("_end") != open_end, F.col("_end")).alias("end_date")
     )
+
+
+def host_segment_transitions(segments: DataFrame) -> DataFrame:
+    """Per month, hosts who moved from one segment to another.
+
+    A move goes from each of a host's merged intervals with the latest earlier start
+    to the interval that starts in the month; intervals that end before they start
+    are left out.  A host's intervals are first reduced to one row per start, so the
+    one before a row holds all that it follows."""
+    valid = segments.where("end_date is null or end_date >= start_date")
+    starts = segment_interval_coalescing(valid).groupBy("id", "start_date").agg(F.collect_set("user_segment_daily").alias("labels"))
+    before = F.lag("labels").over(Window.partitionBy("id").orderBy("start_date"))
+    moves = starts.withColumn("before", before).select("id", "start_date", "labels", F.explode("before").alias("from_segment"))
+    moves = moves.select("id", F.date_format("start_date", "yyyy-MM").alias("month"), "from_segment", F.explode("labels").alias("to_segment"))
+    return moves.where("from_segment <> to_segment").groupBy("month", "from_segment", "to_segment").agg(F.count_distinct("id").alias("moved_hosts"))

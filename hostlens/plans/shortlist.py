@@ -14,7 +14,7 @@ scorecard's five joins share one partitioning of that key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hostlens.config import DEFAULTS, Params, date_lit, ts_lit
@@ -136,6 +136,26 @@ def host_viewer_depth(visits: DataFrame) -> DataFrame:
     )
 
 
+def lapsed_repeat_viewers(src: Sources, visits: DataFrame, p: Params = DEFAULTS, depth: int = 5) -> DataFrame:
+    """Viewers beyond their ``depth``-th visit to a host who have stayed away since the
+    report month began, though the host ran shows, and how many they missed.
+
+    A last visit is the start of one of the host's shows, so the shows missed are
+    those behind it in the host's order: no pair meets every later show."""
+    start = ts_lit(p.month_start)
+    pairs = visits.where("viewer_id <> creator_id").groupBy("creator_id", "viewer_id").agg(
+        F.max("no_of_shows_viewed").alias("max_no_of_shows_viewed"), F.max("start_at").alias("last_visit_at")
+    )
+    lapsed = pairs.where((F.col("max_no_of_shows_viewed") > depth) & (F.col("last_visit_at") < start))
+    shows = eligible_shows(src, p).where(F.col("start_at") < ts_lit(p.as_of)).groupBy("creator_id", "start_at").agg(F.count("*").alias("_shows"))
+    latest_first = Window.partitionBy("creator_id").orderBy(F.desc("start_at"))
+    behind = F.sum("_shows").over(latest_first.rowsBetween(Window.unboundedPreceding, -1))
+    shows = shows.select("creator_id", F.col("start_at").alias("last_visit_at"), behind.alias("missed_shows"), F.first("start_at").over(latest_first).alias("_latest"))
+    return lapsed.join(shows.where(F.col("_latest") >= start), ["creator_id", "last_visit_at"]).select(
+        "creator_id", "viewer_id", "max_no_of_shows_viewed", "last_visit_at", "missed_shows"
+    )
+
+
 def host_show_recency(src: Sources, p: Params = DEFAULTS) -> DataFrame:
     """Latest eligible show start and number of eligible shows per host
     (show ids are unique, so counting rows counts shows)."""

@@ -266,6 +266,19 @@ def viewer_host_recommendations(spark: SparkSession, root: str, params: Params =
     return common_audiences.viewer_host_recommendations(Sources(spark, root), params)
 
 
+def host_segment_transitions(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
+    return segment_history.host_segment_transitions(Sources(spark, root).user_segments)
+
+
+def host_churn_by_segment(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
+    return activity.host_churn_by_segment(Sources(spark, root), params)
+
+
+def lapsed_repeat_viewers(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
+    src = Sources(spark, root)
+    return sl.lapsed_repeat_viewers(src, sl.live_visits(src, params), params)
+
+
 def repeat_visit_propensity(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
     return propensity.repeat_visit_propensity(Sources(spark, root), params.month)
 
