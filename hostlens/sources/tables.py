@@ -117,20 +117,20 @@ def table_version(spark: SparkSession, path: str) -> str:
     return f"{count}_{total}"
 
 
-def _footer_schema(path: str) -> str:
-    """The columns and types in the footer of one file, as the JSON of a Spark schema."""
-    store, place = FileSystem.from_uri(path.removeprefix("file:") if path.startswith("file:/") else path)
-    found = from_arrow_schema(pq.read_schema(place, filesystem=store), prefer_timestamp_ntz=True)
-    return T.StructType([T.StructField(f.name.lower(), f.dataType) for f in found.fields]).json()
-
-
 def check_files(spark: SparkSession, path: str, name: str) -> None:
     """Raise :class:`SchemaMismatch` if any file below ``path`` has other columns
     or types than table ``name`` declares."""
 
+    # All that runs in the tasks stands in here, so it is sent with them and the
+    # executors need no copy of this package.
+    def columns(file: str) -> str:
+        store, place = FileSystem.from_uri(file.removeprefix("file:") if file.startswith("file:/") else file)
+        found = from_arrow_schema(pq.read_schema(place, filesystem=store), prefer_timestamp_ntz=True)
+        return T.StructType([T.StructField(f.name.lower(), f.dataType) for f in found.fields]).json()
+
     def footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = pa.array([_footer_schema(p) for p in batch.column(0).to_pylist()], pa.string())
+            found = pa.array([columns(p) for p in batch.column(0).to_pylist()], pa.string())
             yield pa.RecordBatch.from_arrays([batch.column(0), found], ["path", "found"])
 
     found = table_files(spark, path).select("path").mapInArrow(footers, "path string, found string")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hostlens.config import DEFAULTS
 from hostlens.functions.columns import DEPTH_LABELS, bucket
-from hostlens.plans import activity, affinity, generation, parts, shortlist, weekly
+from hostlens.plans import activity, affinity, generation, parts, segment_history, shortlist, weekly
 
 HOST = 10
 HOST_MILESTONE = {"user_id": HOST, "live_show_host_activated_at": ts("2024-05-01 00:00:00"),
@@ -229,3 +229,26 @@ def test_giveaway_conversion_window_and_host(spark):
     assert rows(got, "creator_id", "show_start_week", "giveaway_entrants", "converted_entrants") == [
         (HOST, "2025-02-02", 4, 1)
     ]
+
+
+def test_live_visits_and_scorecard_of_one_host(spark):
+    activated = {"user_id": HOST, "live_show_host_activated_at": ts("2024-05-01 00:00:00"), "show_host_activated_at": ts("2024-05-02 00:00:00"), "show_viewer_activated_at": None}
+    starts = [f"2025-01-{d:02} 10:00:00" for d in range(1, 22)] + ["2025-02-03 10:00:00"]
+    shows = [show(k, HOST, start) for k, start in enumerate(starts)] + [show(90, HOST, starts[0], type_="silent"), show(91, HOST, starts[0], domain="ca"), show(92, 8, starts[0])]
+    views = [view(k, 7, HOST, 5.0) for k in range(22)] * 2 + [view(21, 6, HOST, 0.5), view(90, 6, HOST, 5.0), view(91, 6, HOST, 5.0), view(92, 6, 8, 5.0)]
+    src = sources(spark, live_shows=shows, show_views=views, user_milestones=[activated], user_names=[{"user_id": HOST, "username": "made up"}])
+    visits = shortlist.live_visits(src)
+    assert sorted(rows(visits, "show_id", "viewer_id", "is_engaged_viewer", "no_of_shows_viewed")) == sorted([*[(k, 7, "Yes", k + 1) for k in range(22)], (21, 6, "No", 1)])
+    month = shortlist.period_live_visits(src)
+    assert sorted(rows(month, "show_id", "viewer_id", "no_of_shows_viewed")) == [(21, 6, 1), (21, 7, 1)]
+    columns = ["creator_id", "username", "total_lifetime_unique_viewers", "new_viewer_to_the_host", "viewer_viewed_5th_plus_show_of_the_host",
+               "viewer_viewed_20th_plus_show_of_the_host", "total_lifetime_shows", "total_lifetime_live_shows", "unique_viewer", "engaged_viewer", "total_shows"]
+    assert rows(shortlist.Shortlist(src).host_scorecard, *columns) == [(HOST, "made up", 2, 1, 1, 1, 24, 23, 2, 1, 1)]
+
+
+def test_moves_come_from_every_interval_with_the_latest_earlier_start(spark):
+    kept = lambda label, start, end: {"id": HOST, "user_type": "show_host", "user_segment_daily": label, "start_date": ts(start), "end_date": end and ts(end)}
+    history = [kept("A", "2025-01-01 00:00:00", "2025-01-05 00:00:00"), kept("B", "2025-01-01 00:00:00", None), kept("C", "2025-03-01 00:00:00", None),
+               kept("C", "2025-03-01 00:00:00", None), kept("X", "2025-02-01 00:00:00", "2025-01-01 00:00:00"), kept("B", "2025-04-02 00:00:00", None)]
+    found = segment_history.host_segment_transitions(sources(spark, user_segments=history).user_segments)
+    assert sorted(map(tuple, found.collect())) == [("2025-03", "A", "C", 1), ("2025-03", "B", "C", 1)]
