@@ -34,20 +34,29 @@ def of_shows(rows: DataFrame, shows: DataFrame) -> DataFrame:
     return rows.join(shows.select("show_id"), "show_id", "left_semi")
 
 
-def view_engagement(views: DataFrame, engaged_minutes: float = 1.0) -> DataFrame:
+def view_engagement(views: DataFrame, engaged_minutes: float = 1.0, shows: DataFrame | None = None) -> DataFrame:
     """One row per (show_id, viewer_id) of the view rows, with two flags:
     ``_any_engaged`` (some row engaged) and ``_any_idle`` (some row not).
 
     A pair whose rows differ in engagement yields both flags; exact copies
     collapse.  The aggregate runs map-side first, and its output is hash
     partitioned on (show_id, viewer_id), ready for the order attribution join.
+
+    With ``shows``, each of them that has no view row at all gets one row, with a
+    NULL viewer and NULL flags.  The same pass over the views finds them: every
+    view row also marks its show as viewed, which comes down to one mark per show
+    and task before the shuffle.
     """
-    eng = engaged_test(engaged_minutes)
-    return (
-        views.select("show_id", "viewer_id", eng.alias("_eng"))
-        .groupBy("show_id", "viewer_id")
-        .agg(F.max("_eng").alias("_any_engaged"), (~F.min("_eng")).alias("_any_idle"))
-    )
+    keys = ["show_id", "viewer_id"]
+    rows = views.select(*keys, engaged_test(engaged_minutes).alias("_eng"))
+    flags = [F.max("_eng").alias("_any_engaged"), (~F.min("_eng")).alias("_any_idle")]
+    if shows is None:
+        return rows.groupBy(*keys).agg(*flags)
+    nobody, no_flag = F.lit(None).cast("bigint").alias("viewer_id"), F.lit(None).cast("boolean").alias("_eng")
+    both = F.array(F.struct("viewer_id", "_eng", F.lit(False).alias("_viewed")), F.struct(nobody, no_flag, F.lit(True).alias("_viewed")))
+    marked = rows.select("show_id", F.inline(both)).unionByName(shows.select("show_id", nobody, no_flag, F.lit(False).alias("_viewed")))
+    found = marked.groupBy(*keys).agg(*flags, F.max("_viewed").alias("_viewed"))
+    return found.where(F.col("_any_engaged").isNotNull() | ~F.col("_viewed")).drop("_viewed")
 
 
 def explode_engagement(df: DataFrame) -> DataFrame:
@@ -63,21 +72,3 @@ def explode_engagement(df: DataFrame) -> DataFrame:
         )
     )
     return df.withColumn("is_engaged_viewer", F.explode(labels)).drop("_any_engaged", "_any_idle")
-
-
-def with_views(shows: DataFrame, pairs: DataFrame, keep_empty_shows: bool = True) -> DataFrame:
-    """Joins per-show rows to per-(show, viewer) rows on ``show_id``.
-
-    Every show keeps its views; with ``keep_empty_shows`` a show that has no
-    view row at all keeps one row with NULL viewer columns.  Written as an
-    inner join plus an anti join against the (pre-aggregated) set of viewed
-    shows, rather than one left join, because adaptive execution can split a
-    hot show on either side of an inner join but not on the inner side of a
-    left join.
-    """
-    joined = pairs.join(shows, "show_id", "inner")
-    if not keep_empty_shows:
-        return joined
-    viewed = pairs.select("show_id").distinct()
-    empty = shows.join(viewed, "show_id", "left_anti")
-    return joined.unionByName(empty, allowMissingColumns=True)

@@ -14,8 +14,8 @@ possible and hot keys are split:
    exchange.
 3. Shows are enriched on their own (stats, giveaway flag, segment in force)
    -- all keyed by show id -- and joined to the pairs with an inner join that
-   adaptive execution may split for a hot show; shows without views are added
-   by an anti join against the set of viewed shows.
+   adaptive execution may split for a hot show; shows without views come out of
+   the first step as rows without a viewer.
 4. The follower join on (viewer, host) leaves the rows partitioned the way
    the visit-rank window needs them, so the window adds no exchange.
 
@@ -33,7 +33,7 @@ from hostlens.config import DEFAULTS, Params, ts_lit
 from hostlens.functions.columns import cents_to_money, month_label, present_flag, silent_flag, week_label
 from hostlens.operators.orders import attribute_orders, orders_per_show_buyer
 from hostlens.operators.segments import period_start, segments_in_force
-from hostlens.operators.visits import explode_engagement, of_shows, rank_visits, view_engagement, with_views
+from hostlens.operators.visits import explode_engagement, of_shows, rank_visits, view_engagement
 from hostlens.sources.tables import Sources
 
 WEEKLY_COLUMNS = [
@@ -104,44 +104,31 @@ def enriched_shows(src: Sources, p: Params, grain: str) -> DataFrame:
     )
 
 
-def affinity_fact(src: Sources, p: Params = DEFAULTS, grain: str = "week", pairs: DataFrame | None = None) -> DataFrame:
+def unranked_rows(src: Sources, shows: DataFrame, pairs: DataFrame, orders: DataFrame) -> DataFrame:
+    """The fact's rows but for their visit rank, from enriched ``shows``, the (show,
+    viewer) ``pairs`` of :func:`view_engagement` and the ``orders`` to attribute."""
+    rows = attribute_orders(pairs, orders_per_show_buyer(orders)).join(shows, "show_id")
+    rows = rows.join(follower_pairs(src.host_follows), ["viewer_id", "creator_id"], "left")
+    rows = explode_engagement(rows).withColumn("is_a_follower", present_flag("_follows"))
+    return rows.withColumn("total_order_gmv", cents_to_money(F.col("_gmv_cents"))).drop("_follows", "_gmv_cents")
+
+
+def affinity_fact(src: Sources, p: Params = DEFAULTS, grain: str = "week") -> DataFrame:
     """The weekly (``grain="week"``) or monthly (``grain="month"``) fact.
 
     Weekly: every show, started or not; a show without views keeps one row
     with a NULL viewer; the rank orders by start week (NULL last).
     Monthly: shows of the trailing complete months with known viewers only;
     the rank orders by start time within that window.
-
-    ``pairs`` (viewer_id, creator_id; NULL viewers allowed) restricts the
-    result to those pairs' rows.  The rank partitions by pair, so the rows
-    are exactly those of the full fact.
     """
-    views, orders = src.show_views, src.show_orders
-    if grain == "month":
-        wanted = trailing_shows(src, p)
-        views = of_shows(views.where(F.col("viewer_id").isNotNull()), wanted)
-        orders = of_shows(orders, wanted)
-    view_pairs = attribute_orders(view_engagement(views, p.engaged_minutes), orders_per_show_buyer(orders))
     shows = enriched_shows(src, p, grain)
-    rows = with_views(shows, view_pairs, keep_empty_shows=(grain == "week"))
-    if pairs is not None:
-        same = rows["viewer_id"].eqNullSafe(pairs["viewer_id"]) & (rows["creator_id"] == pairs["creator_id"])
-        rows = rows.join(pairs, same, "left_semi")
-    rows = rows.join(follower_pairs(src.host_follows), ["viewer_id", "creator_id"], "left")
-    rows = explode_engagement(rows).withColumn("is_a_follower", present_flag("_follows"))
-    # Rows of an empty show have no order data: zero totals and "no".
-    rows = rows.select(
-        *[c for c in rows.columns if c not in ("is_ordered", "total_orders", "total_order_items",
-                                                "total_order_number_items_giveaway", "_gmv_cents")],
-        F.coalesce(F.col("is_ordered"), F.lit("no")).alias("is_ordered"),
-        F.coalesce(F.col("total_orders"), F.lit(0)).alias("total_orders"),
-        F.coalesce(F.col("total_order_items"), F.lit(0)).alias("total_order_items"),
-        F.coalesce(F.col("total_order_number_items_giveaway"), F.lit(0)).alias("total_order_number_items_giveaway"),
-        cents_to_money(F.coalesce(F.col("_gmv_cents"), F.lit(0))).alias("total_order_gmv"),
-    )
     if grain == "month":
+        wanted = trailing_shows(src, p)
+        views = of_shows(src.show_views.where(F.col("viewer_id").isNotNull()), wanted)
+        rows = unranked_rows(src, shows, view_engagement(views, p.engaged_minutes), of_shows(src.show_orders, wanted))
         return rank_visits(rows, "start_at").select(*MONTHLY_COLUMNS)
-    return rank_visits(rows, "show_start_week").select(*WEEKLY_COLUMNS)
+    pairs = view_engagement(src.show_views, p.engaged_minutes, src.live_shows)
+    return rank_visits(unranked_rows(src, shows, pairs, src.show_orders), "show_start_week").select(*WEEKLY_COLUMNS)
 
 
 def weekly_affinity_fact(src: Sources, p: Params = DEFAULTS) -> DataFrame:

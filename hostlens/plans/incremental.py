@@ -7,16 +7,15 @@
   :func:`refresh_weekly_fact` brings it up to date with newly arrived view
   and order rows without rebuilding it.
 
-The refresh is exact because every fact row belongs to one (viewer, host)
-pair and depends only on that pair's views and orders plus show-level data:
-the visit rank is a window over the pair.  New rows therefore change only the
-pairs they touch -- including later visits whose rank a late view pushes
-back -- and those pairs are recomputed whole from the full inputs and swapped
-in with :func:`hostlens.operators.merge.replace_keys`.  Empty-show rows carry
-a NULL viewer, so the (NULL, host) pair of every host with new views is
-recomputed too, in case one of its empty shows gained its first view.  The
-stored fact is bucketed by host, so only buckets of affected hosts are
-rewritten.
+The refresh starts from the stored rows and not from the history of views.  A
+stored row says whether its viewer was engaged in the show, so new view rows are
+added to what is known of their show and viewer; old ones are read only where
+they name no viewer, to tell a show without views from one with nameless ones.
+Orders may arrive twice, so those of the same show and buyer are counted anew.
+A visit rank runs over the shows that one viewer saw of one host: the ranks of
+those pairs are computed from their stored and new rows together, and only rows
+that come out different replace the stored ones.  The stored fact is bucketed by
+host, and buckets without such a row keep their files.
 """
 
 from __future__ import annotations
@@ -28,11 +27,13 @@ from pyspark.sql import functions as F
 
 from hostlens.config import DEFAULTS, Params
 from hostlens.operators.merge import read_bucketed, replace_keys, table_exists, write_bucketed
-from hostlens.plans.affinity import affinity_fact
+from hostlens.operators.visits import of_shows, rank_visits, view_engagement
+from hostlens.plans.affinity import WEEKLY_COLUMNS, affinity_fact, enriched_shows, unranked_rows
 from hostlens.sources.store import default_store_root
 from hostlens.sources.tables import SCHEMAS, Sources
 
 FACT_BUCKETS = 64
+FACT_KEY = ["show_id", "viewer_id", "is_engaged_viewer", "host_segment", "creator_id"]
 
 
 def order_month() -> Column:
@@ -74,39 +75,62 @@ def upsert_orders(spark: SparkSession, path: str, batches: list[DataFrame]) -> D
 # ---------------------------------------------------------------- weekly fact
 
 
-def affected_pairs(src: Sources, new_views: DataFrame, new_orders: DataFrame) -> DataFrame:
-    """(viewer_id, creator_id) pairs whose fact rows new input can change."""
-    shows = src.live_shows.select("show_id", "creator_id")
-    by_view = new_views.select("show_id", "viewer_id").join(shows, "show_id", "inner")
-    by_order = (
-        new_orders.where(F.col("show_id").isNotNull())
-        .select("show_id", F.col("buyer_id").alias("viewer_id"))
-        .join(shows, "show_id", "inner")
-    )
-    empty_rows = by_view.select(F.lit(None).cast("bigint").alias("viewer_id"), "creator_id")
-    return (
-        by_view.select("viewer_id", "creator_id")
-        .unionByName(by_order.select("viewer_id", "creator_id"))
-        .unionByName(empty_rows)
-        .distinct()
-    )
+def touched_visits(src: Sources, new_views: DataFrame, new_orders: DataFrame) -> DataFrame:
+    """``show_id``, ``viewer_id`` and ``creator_id`` of what new rows speak of.  A new
+    view also touches its show's row without a viewer, which says that nobody came."""
+    viewers = F.array(F.col("viewer_id"), F.lit(None).cast("bigint"))
+    seen = new_views.select("show_id", F.explode(viewers).alias("viewer_id"))
+    bought = new_orders.where("show_id is not null and buyer_id is not null").select("show_id", F.col("buyer_id").alias("viewer_id"))
+    return seen.union(bought).distinct().join(src.live_shows.select("show_id", "creator_id"), "show_id")
+
+
+def _matching(rows: DataFrame, keys: DataFrame, columns: list[str], how: str) -> DataFrame:
+    """A semi or anti join on ``columns`` in which nulls are equal."""
+    named = keys.select(*[F.col(c).alias(f"_key_{c}") for c in columns]).distinct()
+    return rows.join(named, [F.col(c).eqNullSafe(F.col(f"_key_{c}")) for c in columns], how)
+
+
+def changed_rows(src: Sources, stored: DataFrame, new_views: DataFrame, new_orders: DataFrame, p: Params = DEFAULTS) -> DataFrame:
+    """The rows by which the weekly fact differs from ``stored`` once new rows have
+    arrived, with ``_change``: 1 for a row to add, -1 for one to remove."""
+    touched = touched_visits(src, new_views, new_orders).checkpoint()
+    held = _matching(stored, touched, ["viewer_id", "creator_id"], "left_semi").checkpoint()
+
+    label = lambda text: F.max(F.col("is_engaged_viewer") == text)
+    known = _matching(held.where("viewer_id is not null"), touched, ["show_id", "viewer_id"], "left_semi")
+    known = known.groupBy("show_id", "viewer_id").agg(label("Yes").alias("_any_engaged"), label("No").alias("_any_idle"))
+    nameless = of_shows(src.show_views.where("viewer_id is null"), touched.where("viewer_id is null"))
+    new = view_engagement(new_views.where("viewer_id is not null").unionByName(nameless), p.engaged_minutes)
+    pairs = known.unionByName(new).groupBy("show_id", "viewer_id").agg(*[F.max(c).alias(c) for c in ("_any_engaged", "_any_idle")])
+
+    orders = src.show_orders.join(touched.select("show_id", F.col("viewer_id").alias("buyer_id")), ["show_id", "buyer_id"], "left_semi")
+    shows = enriched_shows(src.replace(live_shows=of_shows(src.live_shows, touched)), p, "week")
+    again = unranked_rows(src, shows, pairs, orders)
+    rest = _matching(held, touched, ["show_id", "viewer_id"], "left_anti")
+    columns = [c for c in WEEKLY_COLUMNS if c != "no_of_shows_viewed"]
+    ranked = rank_visits(again.select(*columns).unionByName(rest.select(*columns)), "show_start_week").select(*WEEKLY_COLUMNS)
+    both = ranked.withColumn("_change", F.lit(1)).unionByName(held.withColumn("_change", F.lit(-1)))
+    return both.groupBy(*WEEKLY_COLUMNS).agg(F.sum("_change").alias("_change")).where("_change <> 0")
 
 
 def refresh_weekly_fact(
-    spark: SparkSession, path: str, src: Sources, new_views: DataFrame, new_orders: DataFrame, p: Params = DEFAULTS
+    spark: SparkSession, path: str, src: Sources, new_views: DataFrame, new_orders: DataFrame, p: Params = DEFAULTS, buckets: int = FACT_BUCKETS
 ) -> None:
-    """Merge the effect of new view and order rows into the stored fact;
-    ``src`` holds the full inputs (old and new rows)."""
-    pairs = affected_pairs(src, new_views, new_orders).checkpoint()
-    rows = affinity_fact(src, p, "week", pairs=pairs)
-    replace_keys(spark, path, rows, pairs, ["viewer_id", "creator_id"], ["creator_id"], FACT_BUCKETS)
+    """Merge the effect of new view and order rows into the stored fact.
+
+    ``src`` holds the full inputs (old and new rows).  Its other tables must be
+    those that the fact was built from; rebuild the fact when they change."""
+    changed = changed_rows(src, stored_weekly_fact(spark, path, src, p), new_views, new_orders, p).checkpoint()
+    replace_keys(spark, path, changed.where("_change > 0").drop("_change"), changed, FACT_KEY, ["creator_id"], buckets)
+
 
+def build_weekly_fact(spark: SparkSession, path: str, src: Sources, p: Params = DEFAULTS, buckets: int = FACT_BUCKETS) -> DataFrame:
+    """Store the weekly fact of ``src`` in full at ``path``, in ``buckets`` by host.
 
-def build_weekly_fact(spark: SparkSession, path: str, src: Sources, p: Params = DEFAULTS) -> DataFrame:
-    """Store the weekly fact of ``src`` in full at ``path``, bucketed by host
-    so that later refreshes rewrite only the buckets they touch."""
+    A refresh rewrites a bucket whole, so a large table wants many: about as many
+    as make a bucket one file of a few hundred megabytes."""
     fact = affinity_fact(src, p, "week")
-    write_bucketed(fact, path, ["creator_id"], FACT_BUCKETS)
+    write_bucketed(fact, path, ["creator_id"], buckets)
     return read_bucketed(spark, path, fact.schema)
 
 

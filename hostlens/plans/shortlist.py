@@ -21,7 +21,7 @@ from hostlens.config import DEFAULTS, Params, date_lit, ts_lit
 from hostlens.functions.columns import activity_bucket, cents_to_money, silent_flag, silent_test, week_label, zero
 from hostlens.operators.orders import distinct_orders, show_auction_counts, show_sales_rollup
 from hostlens.operators.segments import segments_in_force
-from hostlens.operators.visits import explode_engagement, of_shows, rank_visits, view_engagement, with_views
+from hostlens.operators.visits import explode_engagement, of_shows, rank_visits, view_engagement
 from hostlens.sources.tables import Sources
 
 VISIT_COLUMNS = [
@@ -89,8 +89,8 @@ def live_visits(src: Sources, p: Params = DEFAULTS) -> DataFrame:
     rows count in later ranks.
     """
     shows = eligible_shows(src, p)
-    pairs = view_engagement(src.show_views, p.engaged_minutes)
-    rows = explode_engagement(with_views(shows, pairs))
+    pairs = view_engagement(src.show_views, p.engaged_minutes, src.live_shows)
+    rows = explode_engagement(pairs.join(shows, "show_id"))
     rows = rows.withColumn("show_viewer_activated_at", F.col("_host_viewer_activated_at"))
     return rank_visits(rows, "start_at").select(*VISIT_COLUMNS)
 
@@ -99,8 +99,9 @@ def period_live_visits(src: Sources, p: Params = DEFAULTS) -> DataFrame:
     """:func:`live_visits` for shows starting in the report month, ranked
     within the month, with each viewer's own activation time."""
     shows = eligible_shows(src, p, month_only=True)
-    views = of_shows(src.show_views, src.live_shows.where(_in_month(p)))
-    rows = explode_engagement(with_views(shows, view_engagement(views, p.engaged_minutes)))
+    wanted = src.live_shows.where(_in_month(p))
+    pairs = view_engagement(of_shows(src.show_views, wanted), p.engaged_minutes, wanted)
+    rows = explode_engagement(pairs.join(shows, "show_id"))
     viewers = src.user_milestones.select(
         F.col("user_id").alias("viewer_id"), F.col("show_viewer_activated_at")
     )

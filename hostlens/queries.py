@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hostlens.config import DEFAULTS, Params
 from hostlens.plans import (
-    activity, affinity, audience, common_audiences, generation, incremental, jobs, parts, propensity, segment_history, weekly,
+    activity, affinity, audience, common_audiences, first_purchases, generation, incremental, jobs, parts, propensity, segment_history,
+    table_audit, weekly,
 )
 from hostlens.plans import shortlist as sl
 from hostlens.sources.tables import Sources, table_path, table_version
@@ -279,6 +280,10 @@ def lapsed_repeat_viewers(spark: SparkSession, root: str, params: Params = DEFAU
     return sl.lapsed_repeat_viewers(src, sl.live_visits(src, params), params)
 
 
+def first_purchase_by_visit(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
+    return first_purchases.first_purchase_by_visit(Sources(spark, root))
+
+
 def repeat_visit_propensity(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
     return propensity.repeat_visit_propensity(Sources(spark, root), params.month)
 
@@ -286,6 +291,10 @@ def repeat_visit_propensity(spark: SparkSession, root: str, params: Params = DEF
 # ------------------------------------------------------------ jobs and maintenance
 
 
+def raw_table_audit(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
+    return table_audit.raw_table_audit(spark, root)
+
+
 def host_shortlist_job(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
     return jobs.host_shortlist_job(spark, root, p=params)
 

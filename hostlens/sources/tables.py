@@ -139,22 +139,26 @@ def check_files(spark: SparkSession, path: str, name: str) -> None:
         check_schema(name, T.StructType.fromJson(json.loads(odd.found)), odd.path)
 
 
-# Tables whose files passed the check: name, path and version of the files.
-_CHECKED: set[tuple[str, str, str]] = set()
+# Tables whose files passed the check: name, path, number of files and their bytes.
+_CHECKED: set[tuple[str, str, int, str]] = set()
 
 
 def read_table(spark: SparkSession, root: str, name: str, validate: bool = True) -> DataFrame:
     """Read one raw table from ``root/<name>.parquet`` with its declared schema.
 
     With ``validate``, the schema of every file is checked before any work
-    starts, and again when the files have changed."""
+    starts, and again when the number of files or their size has changed.  Both
+    come from the listing that the reader makes anyway, so a table that was
+    checked before costs no job."""
     path = table_path(root, name)
+    table = spark.read.schema(SCHEMAS[name]).parquet(path)
     if validate:
-        files = (name, path, table_version(spark, path))
+        size = table._jdf.queryExecution().analyzed().stats().sizeInBytes()
+        files = (name, path, len(table._jdf.inputFiles()), str(size))
         if files not in _CHECKED:
             check_files(spark, path, name)
             _CHECKED.add(files)
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    return table
 
 
 class Sources:

@@ -10,7 +10,7 @@ from hostlens import queries
 # These run their stream or store their tables when called, so they are
 # covered by their own tests rather than planned here.
 RUNS_WHEN_CALLED = {
-    "host_shortlist_job", "weekly_affinity_job", "generation_affinity_job",
+    "host_shortlist_job", "weekly_affinity_job", "generation_affinity_job", "raw_table_audit",
     "streaming_show_audience", "streaming_host_weekly_sales",
 }
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
