@@ -33,14 +33,19 @@ def learn(docs: DataFrame, sample: int = SAMPLE, size: int = DICTIONARY_BYTES) -
     """A dictionary of at most ``size`` bytes per value of ``lang``.
 
     Each is made of about ``sample`` different texts, and of one at least, chosen by
-    a hash of the text, of which each gives an equal part.  Rows without a language
+    a hash of the text.  Each of them gives an equal part, from a place that another
+    hash chooses, as texts of one source often begin alike.  Rows without a language
     or text don't count, copies count once."""
     known = docs.where(F.col("lang").isNotNull() & (F.length("text") > 0)).select("lang", "text")
-    part = F.substring("text", 1, size // sample * 4)
     key = F.xxhash64("text")
     chance = lambda key: F.pmod(key, F.lit(1 << 20)) / (1 << 20)
     texts = known.select("lang", key.alias("key")).distinct()
-    shares = texts.groupBy("lang").agg((F.lit(float(sample)) / F.count("*")).alias("share"), F.min(chance(F.col("key"))).alias("least"))
+    shares = texts.groupBy("lang").agg(
+        (F.lit(float(sample)) / F.count("*")).alias("share"), F.min(chance(F.col("key"))).alias("least"),
+        F.ceil(F.lit(size) / F.least(F.count("*"), F.lit(sample))).cast("int").alias("width"),
+    )
+    place = F.pmod(F.xxhash64("text", F.lit("place")), F.greatest(F.length("text") - F.col("width") + 1, F.lit(1))) + 1
+    part = F.substring("text", place.cast("int"), F.col("width"))
     # One short row per language, so the texts needn't move to meet it.
     rows = known.join(F.broadcast(shares), "lang").where((chance(key) < F.col("share")) | (chance(key) == F.col("least"))).select("lang", part.alias("text"))
     found = defaultdict(list)

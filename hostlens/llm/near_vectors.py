@@ -73,23 +73,28 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return np.asarray(column.flatten(), np.float64).reshape(len(column), -1)
 
 
-def _filed(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _by_length(source: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
+    """Batches in parts whose vectors in ``column`` have one length."""
     for batch in source:
-        lengths = np.asarray(batch.column(1).value_lengths())
+        lengths = np.asarray(batch.column(column).value_lengths())
         for n in np.unique(lengths):
-            part = batch.filter(pa.array(lengths == n))
-            x = _matrix(part.column(1))
-            found = cells(x / np.linalg.norm(x, axis=1, keepdims=True)).view(np.int64).reshape(len(x), -1)
-            ids = np.repeat(np.asarray(part.column(0)), found.shape[1])
-            own = np.tile(np.arange(4) == 0, len(found) * TABLES)
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(found.ravel()), pa.array(own)], ["id", "cell", "own"])
+            yield batch.filter(pa.array(lengths == n))
+
+
+def _filed(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in _by_length(source, 1):
+        x = _matrix(part.column(1))
+        found = cells(x / np.linalg.norm(x, axis=1, keepdims=True)).view(np.int64).reshape(len(x), -1)
+        ids = np.repeat(np.asarray(part.column(0)), found.shape[1])
+        own = np.tile(np.arange(4) == 0, len(found) * TABLES)
+        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(found.ravel()), pa.array(own)], ["id", "cell", "own"])
 
 
 def _close(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in source:
-        x, y = (_matrix(batch.column(c)) for c in (2, 3))
+    for part in _by_length(source, 2):
+        x, y = (_matrix(part.column(c)) for c in (2, 3))
         cosine = (x * y).sum(axis=1) / (np.linalg.norm(x, axis=1) * np.linalg.norm(y, axis=1))
-        yield batch.select([0, 1]).filter(pa.array(cosine >= COSINE))
+        yield part.select([0, 1]).filter(pa.array(cosine >= COSINE))
 
 
 def near_vectors(vectors: DataFrame) -> DataFrame:

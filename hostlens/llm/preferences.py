@@ -12,6 +12,12 @@ from pyspark.sql import functions as F
 ASSISTANT = "assistant"
 
 
+def plain(text: Column) -> Column:
+    """``text`` without anything that reads as a mark: ``<|`` gets a backslash in its
+    middle, and one more if it has any, so that taking one away gives the text back."""
+    return F.regexp_replace(F.coalesce(text, F.lit("")), r"<(\\*)\|", r"<$1\\|")
+
+
 def rendered(turns: Column) -> Column:
     """Turns as text: each has its role, its words and an end mark."""
     return F.array_join(F.transform(turns, lambda t: F.concat(F.lit("<|"), t["role"], F.lit("|>\n"), t["text"], F.lit("<|end|>\n"))), "")
@@ -38,9 +44,10 @@ def format_pairs(pairs: DataFrame) -> DataFrame:
     (arrays of ``role`` and ``text``); columns of these names give way.
 
     Turns are alike if role and text are equal.  A null conversation is empty, a
-    null turn, role or text is an empty one.  Equal conversations are all prompt, with
+    null turn, role or text is an empty one.  Marks inside a role or text are escaped,
+    so that no text can pass for a turn.  Equal conversations are all prompt, with
     empty completions; without a common turn the prompt is empty."""
-    whole = lambda c: F.transform(F.coalesce(c, F.array().cast("array<struct<role:string,text:string>>")), lambda t: F.struct(F.coalesce(t["role"], F.lit("")).alias("role"), F.coalesce(t["text"], F.lit("")).alias("text")))
+    whole = lambda c: F.transform(F.coalesce(c, F.array().cast("array<struct<role:string,text:string>>")), lambda t: F.struct(plain(t["role"]).alias("role"), plain(t["text"]).alias("text")))
     names = ["prompt", "chosen_text", "chosen_spans", "rejected_text", "rejected_spans"]
     rest = [c for c in pairs.columns if c not in ("chosen", "rejected", *names)]
     turns = pairs.select(*[F.col(f"`{c}`") for c in rest], whole(F.col("chosen")).alias("chosen"), whole(F.col("rejected")).alias("rejected"))

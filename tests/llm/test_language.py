@@ -24,6 +24,14 @@ def test_odd_rows(spark):
     assert identify(table.limit(0), learn(table)).count() == 0
 
 
+def test_common_beginnings_do_not_fill_a_dictionary(spark):
+    # Made-up texts for the test: every one begins with the same long menu.
+    menu = "home news contact " * 200
+    docs = spark.range(20).selectExpr(f"concat('{menu}', repeat(concat('story ', id, ' '), 2000)) as text", "'en' as lang")
+    found = learn(docs)["en"]
+    assert found.count(b"story") > 20_000 and len(found) > 300_000
+
+
 def test_copies_count_once(spark):
     # Made-up texts for the test.
     docs = spark.range(40_000).selectExpr("if(id < 200, concat('text number ', id), 'a copy') as text", "'en' as lang")

@@ -41,6 +41,7 @@ def test_odd_vectors(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(1, [1.0, 0.0, 0.1], 1), (2, [1.0, 0.0, 0.1], 1), (3, [2.0, 0.0, 0.2], 1), (4, [1.0, 0.0, 0.1], 2), (5, [1.0, 0.0, 0.1], None), (6, None, 1), (7, [0.0, 0.0, 0.0], 1)]
     rows += [(8, [nan, 0.0, 1.0], 1), (9, [nan, 0.0, 1.0], 1), (10, [inf, 1.0, 1.0], 1), (11, [], 1), (12, [None, 1.0, 1.0], 1), (13, [-1.0, 0.0, -0.1], 1), (14, [1.0, -0.0, 0.1], 1)]
+    rows += [(20, [1.0, 2.0], 5), (21, [2.0, 4.01], 5), (22, [1.0, 2.0, 3.0, 4.0], 6), (23, [1.0, 2.0, 3.0, 4.01], 6)]
     rows += [(100 + i, [0.0, 1.0, 0.0], 3) for i in range(200)]
     table = spark.createDataFrame([(*r, 0) for r in rows], "vec_id long, embedding array<float>, label int, n_links int")
     assert {r.vec_id: (r.n_links, r.component_id) for r in near_vectors(table).collect()} == brute_force(rows)
