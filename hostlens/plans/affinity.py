@@ -113,22 +113,27 @@ def unranked_rows(src: Sources, shows: DataFrame, pairs: DataFrame, orders: Data
     return rows.withColumn("total_order_gmv", cents_to_money(F.col("_gmv_cents"))).drop("_follows", "_gmv_cents")
 
 
-def affinity_fact(src: Sources, p: Params = DEFAULTS, grain: str = "week") -> DataFrame:
+def affinity_fact(src: Sources, p: Params = DEFAULTS, grain: str = "week", hosts: DataFrame | None = None) -> DataFrame:
     """The weekly (``grain="week"``) or monthly (``grain="month"``) fact.
 
     Weekly: every show, started or not; a show without views keeps one row
     with a NULL viewer; the rank orders by start week (NULL last).
     Monthly: shows of the trailing complete months with known viewers only;
     the rank orders by start time within that window.
+
+    ``hosts``, one row per ``creator_id``, adds its other columns, NULL for hosts it
+    lacks.  They join the shows, so that the views need not move for them.
     """
-    shows = enriched_shows(src, p, grain)
+    shows, more = enriched_shows(src, p, grain), []
+    if hosts is not None:
+        shows, more = shows.join(hosts, "creator_id", "left"), [c for c in hosts.columns if c != "creator_id"]
     if grain == "month":
         wanted = trailing_shows(src, p)
         views = of_shows(src.show_views.where(F.col("viewer_id").isNotNull()), wanted)
         rows = unranked_rows(src, shows, view_engagement(views, p.engaged_minutes), of_shows(src.show_orders, wanted))
-        return rank_visits(rows, "start_at").select(*MONTHLY_COLUMNS)
+        return rank_visits(rows, "start_at").select(*MONTHLY_COLUMNS, *more)
     pairs = view_engagement(src.show_views, p.engaged_minutes, src.live_shows)
-    return rank_visits(unranked_rows(src, shows, pairs, src.show_orders), "show_start_week").select(*WEEKLY_COLUMNS)
+    return rank_visits(unranked_rows(src, shows, pairs, src.show_orders), "show_start_week").select(*WEEKLY_COLUMNS, *more)
 
 
 def weekly_affinity_fact(src: Sources, p: Params = DEFAULTS) -> DataFrame:

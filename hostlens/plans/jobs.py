@@ -87,8 +87,10 @@ def generation_affinity_job(
     store = TableStore(spark, run_folder(spark, "generation_affinity_job", root, store_root))
     monthly = store.replace(affinity_fact(src, p, "month"), "monthly_affinity_fact", partition_by=["show_start_month"])
     store.replace(generation.monthly_pair_depth(monthly), "monthly_pair_depth")
+    # Stored first, so that Spark knows from its files whether it is small enough to send to the fact's rows.
+    hosts = store.replace(generation.host_generations(src.user_generations, src.live_shows), "host_generations")
     gen = store.replace(
-        generation.generation_affinity_fact(monthly, src.user_generations),
+        generation.generation_affinity_fact(monthly.join(hosts, "creator_id", "left").select(*monthly.columns, "host_generation"), src.user_generations),
         "generation_affinity_fact",
         partition_by=["show_start_month"],
     )

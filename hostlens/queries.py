@@ -141,7 +141,8 @@ def monthly_pair_depth(spark: SparkSession, root: str, params: Params = DEFAULTS
 
 def generation_affinity_fact(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
     src = Sources(spark, root)
-    return generation.generation_affinity_fact(affinity.monthly_affinity_fact(src, params), src.user_generations)
+    hosts = generation.host_generations(src.user_generations, src.live_shows)
+    return generation.generation_affinity_fact(affinity.affinity_fact(src, params, "month", hosts), src.user_generations)
 
 
 def host_generation_cube(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
