@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hostlens.config import DEFAULTS, Params
 from hostlens.plans import (
-    activity, affinity, audience, common_audiences, first_purchases, generation, incremental, jobs, parts, propensity, segment_history,
-    table_audit, weekly,
+    activity, affinity, audience, audience_growth, campaigns, common_audiences, first_purchases, generation, incremental, jobs, parts,
+    propensity, sales_bridge, segment_history, table_audit, weekly,
 )
 from hostlens.plans import shortlist as sl
 from hostlens.sources.tables import Sources, table_path, table_version
@@ -285,6 +285,23 @@ def first_purchase_by_visit(spark: SparkSession, root: str, params: Params = DEF
     return first_purchases.first_purchase_by_visit(Sources(spark, root))
 
 
+def host_audience_history(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
+    return audience_growth.host_audience_history(Sources(spark, root), params)
+
+
+def new_viewer_sources(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
+    return audience_growth.new_viewer_sources(Sources(spark, root))
+
+
+def campaign_host_picks(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
+    return campaigns.campaign_host_picks(Sources(spark, root), params)
+
+
+def weekly_sales_bridge(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
+    src = Sources(spark, root)
+    return sales_bridge.weekly_sales_bridge(src, affinity.weekly_affinity_fact(src, params))
+
+
 def repeat_visit_propensity(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
     return propensity.repeat_visit_propensity(Sources(spark, root), params.month)
 
@@ -327,3 +344,9 @@ def streaming_host_weekly_sales(spark: SparkSession, root: str, params: Params =
     folder = _stream_folder(spark, root, "streaming_host_weekly_sales", "show_orders")
     orders = streams.file_stream(spark, streams.single_file_glob(root, "show_orders"), "show_orders")
     return streams.host_weekly_sales_stream(spark, orders, Sources(spark, root).live_shows, folder)
+
+
+def streaming_loyalty_milestones(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
+    folder = _stream_folder(spark, root, "streaming_loyalty_milestones", "show_views")
+    views = streams.file_stream(spark, streams.single_file_glob(root, "show_views"), "show_views")
+    return streams.loyalty_milestones_stream(spark, views, Sources(spark, root).live_shows, folder)

@@ -1,10 +1,12 @@
-"""Structured Streaming versions of two running reports.
+"""Structured Streaming versions of three running reports.
 
 * :func:`show_audience_stream` -- per show, distinct viewers, engaged viewers
   and rows received, as view rows arrive (late rows included).
 * :func:`host_weekly_sales_stream` -- per host and show week, orders, items
   and sales from the order stream, each order counted once however often it
   arrives, and late orders restated into their show's week.
+* :func:`loyalty_milestones_stream` -- when a viewer became a repeat or a loyal
+  viewer of a host, with dates corrected by late view rows.
 
 Exact distinct counts and the de-duplication of orders need every key seen so
 far.  The streams keep none of it in memory: each micro-batch is reduced on its
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 
 from hostlens.functions.columns import cents_to_money, engaged_test, week_label, zero
 from hostlens.operators.merge import table_exists
+from hostlens.plans.audience_growth import loyalty_milestones
 from hostlens.sources.tables import SCHEMAS
 
 
@@ -125,3 +128,25 @@ def host_weekly_sales_report(spark: SparkSession, shows: DataFrame, folder: str)
             cents_to_money(F.sum(zero("order_gmv_usd"))).alias("total_order_gmv"),
         )
     )
+
+
+def loyalty_milestones_stream(spark: SparkSession, views: DataFrame, shows: DataFrame, folder: str) -> DataFrame:
+    """Runs the view stream to the end of the available input and returns the running
+    report: creator_id, viewer_id, milestone, reached_at.
+
+    A late view can add a milestone or move one to an earlier date, as the visits
+    behind it gain a number; it never removes one."""
+    _run(
+        views.where(F.col("viewer_id").isNotNull()).select("show_id", "viewer_id"),
+        f"{folder}/visits", f"{folder}/checkpoints/visits",
+        lambda b: b.distinct(),
+    )
+    return loyalty_milestones_report(spark, shows, folder)
+
+
+def loyalty_milestones_report(spark: SparkSession, shows: DataFrame, folder: str) -> DataFrame:
+    """The report over every visit the milestone stream has written, with the shows
+    known now."""
+    if not table_exists(spark, f"{folder}/visits"):
+        return spark.createDataFrame([], "creator_id bigint, viewer_id bigint, milestone int, reached_at timestamp_ntz")
+    return loyalty_milestones(spark.read.parquet(f"{folder}/visits"), shows)
