@@ -1,5 +1,7 @@
 """Pages are laid out as a reader sees them."""
 
+import time
+
 import pytest
 
 from hostlens.llm.page_text import extract_text, page_text, pages_as_text
@@ -20,6 +22,15 @@ CASES = {
     "<head>\n<meta charset=utf-8><title>t</title>\nHello <b>you</b>": "Hello you",
     "<head><style>x</style><link href=y></head>a": "a",
     "<p>a<svg/>b<svg><g/><svg/><text>c</text></svg>d</p>e": "abd\n\ne",
+    "<ol start=4><li>a<li><li value=9>b<li>c</ol>": "4. a\n9. b\n10. c",
+    "<p>a <textarea>b\n c</textarea> d": "a b c d",
+    "x <select><option>a<option selected>b<optgroup><option>c</select> y": "x b y",
+    "<select><option>a</option><option>b</select>": "a",
+    "<select multiple><option>a<option>b</select>": "a\nb",
+    "a<div style='visibility:hidden'>b<br><i style='visibility: visible'>c</i><b hidden>d</b></div>": "a\nc",
+    "<i style='display:none'>a<b style='visibility:visible'>b</b></i>c": "c",
+    "<table><tr><td colspan=2>both of them<td>z<tr><td>a<td>b<td>c</table>": "both of them  z\na  b          c",
+    "<table><tr><td colspan=0>a<td colspan=x>b<tr><td>cc<td>d</table>": "a   b\ncc  d",
     "": "",
     "<": "<",
 }
@@ -30,6 +41,19 @@ def test_layout(html):
     assert page_text(html) == CASES[html]
 
 
+# Each doubling of such a page once took four times as long.
+@pytest.mark.parametrize("head, part", [("<ol>", "<li>x"), ("", "<b>x</b>"), ("", "<b>x"), ("<b>" * 20_000, "<p>x"), ("<b>" * 20_000, "</i>x"), ("<table>", "<tr><td colspan=1000>a<td>x")])
+def test_long_pages_take_little_time(head, part):
+    began = time.process_time()
+    assert page_text(head + part * 20_000).count("x") == 20_000
+    assert time.process_time() - began < 10
+
+
+def test_one_long_cell_does_not_pad_all_rows():
+    text = page_text("<table><tr><td>" + "y" * 100_000 + "<td>x" + "<tr><td>a<td>x" * 1000 + "</table>")
+    assert len(text) < 400_000 and text.count("x") == 1001
+
+
 def test_rows(spark):
     deep = "<div>" * 3000 + "x"
     rows = spark.createDataFrame([(1, None, "a"), (2, "", "a"), (3, deep, "a"), (None, "<p>y", "a"), (5, "<b>" * 5000 + "word " * 50_000, "a")], "page_id long, html string, text string")
