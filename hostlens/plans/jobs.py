@@ -1,4 +1,4 @@
-"""The three reporting jobs, end to end, with their tables stored.
+"""The four reporting jobs, end to end, with their tables stored.
 
 Each job reads its raw inputs with their declared types (a drifted file is
 rejected before any work starts), builds its derived tables in dependency
@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hostlens.config import DEFAULTS, Params
-from hostlens.plans import generation, shortlist, weekly
+from hostlens.plans import generation, shortlist, viewer_scorecard, weekly
 from hostlens.plans.affinity import affinity_fact
 from hostlens.plans.incremental import run_folder
 from hostlens.sources.store import TableStore
@@ -29,6 +29,7 @@ SHORTLIST_INPUTS = [
 ]
 WEEKLY_INPUTS = ["live_shows", "show_stats", "show_views", "show_orders", "giveaways", "host_follows", "user_segments"]
 GENERATION_INPUTS = WEEKLY_INPUTS + ["user_generations"]
+VIEWER_INPUTS = ["live_shows", "show_stats", "show_views", "show_orders", "user_milestones", "user_generations", "user_names"]
 
 SHORTLIST_TABLES = [
     "live_visits", "host_segment_snapshot", "host_viewer_depth", "host_show_recency", "host_loyalty",
@@ -99,3 +100,14 @@ def generation_affinity_job(
     store.replace(generation.generation_depth_cube(gen, p), "generation_depth_cube")
     store.replace(generation.generation_viewer_segment_cube(gen, p), "generation_viewer_segment_cube")
     return gen
+
+
+def viewer_scorecard_job(
+    spark: SparkSession, root: str, store_root: str | None = None, p: Params = DEFAULTS
+) -> DataFrame:
+    """Builds and stores each viewer's hosts, then the viewer scorecard with names,
+    generations and sales, and returns the stored scorecard."""
+    src = _checked_sources(spark, root, VIEWER_INPUTS)
+    store = TableStore(spark, run_folder(spark, "viewer_scorecard_job", root, store_root))
+    viewers = store.replace(viewer_scorecard.viewer_hosts(shortlist.live_visits(src, p)), "viewer_hosts")
+    return store.replace(viewer_scorecard.viewer_scorecard(src, viewers), "viewer_scorecard")

@@ -325,6 +325,10 @@ def generation_affinity_job(spark: SparkSession, root: str, params: Params = DEF
     return jobs.generation_affinity_job(spark, root, p=params)
 
 
+def viewer_scorecard_job(spark: SparkSession, root: str, params: Params = DEFAULTS) -> DataFrame:
+    return jobs.viewer_scorecard_job(spark, root, p=params)
+
+
 # ------------------------------------------------------------ streams
 
 
