@@ -21,13 +21,13 @@ def one_at_a_time(reach, count):
     return picked
 
 
-@pytest.mark.parametrize("candidates", [1, 3, 16])
-def test_picks_are_those_of_one_at_a_time(spark, candidates):
-    some = random.Random(candidates)
+@pytest.mark.parametrize("most", [2, 40, 2**16])
+def test_picks_are_those_of_one_at_a_time(spark, most):
+    some = random.Random(most)
     reach = sorted({(h, some.randrange(60)) for h in range(30) for _ in range(some.choice([1, 4, 4, 15]))})
     rows = spark.createDataFrame(reach, "creator_id long, viewer_id long").cache()
     for count in (5, 100):
-        assert cover(rows, count, candidates) == one_at_a_time(reach, count)
+        assert cover(rows, count, most) == one_at_a_time(reach, count)
 
 
 def test_rows_of_the_picks(spark):
