@@ -1,18 +1,5 @@
 """Intermediate results kept in the cluster's shared folder."""
 
-from __future__ import annotations
+from hostlens.sources.store import stored
 
-import uuid
-
-from pyspark.sql import DataFrame
-
-from hostlens.session import ensure_checkpoint_dir
-
-
-def stored(frame: DataFrame) -> DataFrame:
-    """Write a result once and read it back, so that later steps neither repeat
-    the work nor lose it with an executor.  The folder is new each time, below
-    ``spark.checkpoint.dir``, and goes with the session's other checkpoints."""
-    path = f"{ensure_checkpoint_dir(frame.sparkSession)}/stored-{uuid.uuid4().hex}"
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+__all__ = ["stored"]
