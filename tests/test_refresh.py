@@ -1,6 +1,7 @@
 """A refreshed weekly fact equals a full build, and leaves files alone that nothing changed."""
 
 import datetime as dt
+import glob
 import os
 
 from frames import show, sources, view
@@ -53,3 +54,12 @@ def test_named_views_of_the_past_are_not_read(spark):
     without = whole.replace(show_views=whole.show_views.where("viewer_id is null"))
     stored = weekly_affinity_fact(old)
     assert rows(changed_rows(without, stored, new.show_views, new.show_orders)) == rows(changed_rows(whole, stored, new.show_views, new.show_orders))
+
+
+def test_steps_of_a_refresh_are_kept_as_parquet(spark, scratch):
+    old, new, whole = both(spark)
+    build_weekly_fact(spark, f"{scratch}/fact", old, buckets=16)
+    uncompressed = lambda: glob.glob(spark.sparkContext.getCheckpointDir().removeprefix("file:") + "/rdd-*")
+    before = uncompressed()
+    refresh_weekly_fact(spark, f"{scratch}/fact", whole, new.show_views, new.show_orders, buckets=16)
+    assert uncompressed() == before
