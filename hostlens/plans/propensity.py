@@ -13,8 +13,9 @@ month.  Only information before the end of the score month is used:
 * the fitted model scores the score month's pairs.
 
 Cumulative features come from a window per (host, viewer) over months, so one
-partition holds one pair's months.  Nothing is collected to the driver except
-the model's coefficients.
+partition holds one pair's months.  The scaler, the regression and the scores all
+read these features, so they are stored once.  Nothing is collected to the driver
+except the model's coefficients.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ from pyspark.sql import functions as F
 from hostlens.config import ts_lit
 from hostlens.functions.columns import engaged_test, zero
 from hostlens.operators.orders import distinct_orders
+from hostlens.sources.store import stored
 from hostlens.sources.tables import Sources
 
 FEATURES = [
@@ -105,7 +107,7 @@ def repeat_visit_propensity(src: Sources, score_month: str = "2025-02") -> DataF
     """Scores each pair active in ``score_month`` for a visit next month."""
     start = dt.date.fromisoformat(score_month + "-01")
     cutoff = (start.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
-    rows = pair_months(src, cutoff)
+    rows = stored(pair_months(src, cutoff))
     # Training months end one month before the score month, so every label
     # (a visit in the following month) is known before the cutoff.
     train = rows.where(F.col("month") < F.lit(start))

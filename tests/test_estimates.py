@@ -59,3 +59,8 @@ def test_propensity_ranks_held_out_returns(spark, data_dir):
     assert labelled.where("score < 0 or score > 1").count() == 0
     auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label").evaluate(labelled)
     assert auc > 0.65, auc
+
+
+def test_propensity_reads_stored_features(spark, data_dir):
+    scores = propensity.repeat_visit_propensity(Sources(spark, data_dir("sf0.001")), "2025-02")
+    assert scores.inputFiles() and not [f for f in scores.inputFiles() if "/stored-" not in f]
