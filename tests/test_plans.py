@@ -32,7 +32,7 @@ def test_plan_uses_built_in_operators(spark, name, capsys, data_dir):
     assert not found, found
 
 
-@pytest.mark.parametrize("name", ["weekly_affinity_fact", "monthly_affinity_fact"])
+@pytest.mark.parametrize("name", ["weekly_affinity_fact", "monthly_affinity_fact", "generation_affinity_fact"])
 def test_facts_sort_their_rows_by_viewer_and_host_once(spark, name, capsys, data_dir):
     """The follower join takes the rows as the visit rank has sorted them, and the
     window of the monthly depth sorts by the same keys first."""
