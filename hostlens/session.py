@@ -10,13 +10,14 @@ matter to the jobs and should be present there too:
 * session time zone UTC (the data is zone-less, but literals are not);
 * ``spark.checkpoint.dir`` on shared storage, below which derived tables are
   stored;
-* file splits and post-shuffle partitions of about 256 MB, so a task's share
-  of the view rows fits an executor's memory without spilling, and AQE
-  merging partitions toward that size rather than toward one per core.
+* file splits of at most 16 MB and post-shuffle partitions of about 8 MB.  Rows
+  of ids and flags compress well: sorted or grouped they take up to 50 times
+  their shuffled size, so larger shares would not fit an executor's memory;
+* AQE merging partitions toward that size rather than toward one per core.
 
-``spark.sql.shuffle.partitions`` is left to the cluster: set it to about the
-bytes of the largest shuffle (the view rows) divided by 256 MB -- some
-40,000 for 10 TB of views -- and AQE merges the small shuffles down.
+:func:`fit_tasks` brings a session to these sizes as tables are read, and raises
+``spark.sql.shuffle.partitions`` with the size of the largest one, so that a task's
+memory does not grow with the tables.  AQE merges the small shuffles down.
 
 :func:`local_session` builds such a session for tests and local runs.
 """
@@ -27,6 +28,14 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
+TASK_SIZES = {
+    "spark.sql.files.maxPartitionBytes": 16 << 20,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 8 << 20,
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 32 << 20,
+}
+FILE_BYTES = 4 << 20  # of a table, for each shuffle partition
+MOST_PARTITIONS = 20_000  # beyond these a shuffle has too many small blocks, and tasks may spill
+
 CLUSTER_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -34,9 +43,8 @@ CLUSTER_SETTINGS = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
-    "spark.sql.files.maxPartitionBytes": "256MB",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256MB",
     "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    **{name: str(size) for name, size in TASK_SIZES.items()},
 }
 
 # A local session works on small inputs with few cores: merge post-shuffle
@@ -65,6 +73,20 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "hostl
     return spark
 
 
+def fit_tasks(spark: SparkSession, table_bytes: int) -> None:
+    """Fit the session's task sizes to a table with files of ``table_bytes``.
+
+    The number of shuffle partitions only ever rises and the sizes only ever fall,
+    so a session with finer settings keeps them."""
+    wanted = min(-(-table_bytes // FILE_BYTES), MOST_PARTITIONS)
+    if wanted > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set("spark.sql.shuffle.partitions", str(wanted))
+    in_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    for name, size in TASK_SIZES.items():
+        if in_bytes(spark.conf.get(name)) > size:
+            spark.conf.set(name, str(size))
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder.
 

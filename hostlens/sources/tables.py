@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from hostlens.session import fit_tasks
+
 _L = T.LongType()
 _S = T.StringType()
 _TS = T.TimestampNTZType()
@@ -149,12 +151,14 @@ def read_table(spark: SparkSession, root: str, name: str, validate: bool = True)
     With ``validate``, the schema of every file is checked before any work
     starts, and again when the number of files or their size has changed.  Both
     come from the listing that the reader makes anyway, so a table that was
-    checked before costs no job."""
+    checked before costs no job.  The size also fits the session's tasks to the
+    table, see :func:`fit_tasks`."""
     path = table_path(root, name)
     table = spark.read.schema(SCHEMAS[name]).parquet(path)
+    size = str(table._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    fit_tasks(spark, int(size))
     if validate:
-        size = table._jdf.queryExecution().analyzed().stats().sizeInBytes()
-        files = (name, path, len(table._jdf.inputFiles()), str(size))
+        files = (name, path, len(table._jdf.inputFiles()), size)
         if files not in _CHECKED:
             check_files(spark, path, name)
             _CHECKED.add(files)
