@@ -41,7 +41,8 @@ from hostlens.llm.textbuf import byte_view, hash_spans, mix, slices
 LENGTH = 50
 SEED = 20
 BUCKET_BYTES = 16 << 20  # text whose chunks, or open suffixes, one task sorts
-SLICE_BYTES = 2 << 20  # text whose chunks a task finds at a time
+SLICE_BYTES = 2 << 20  # text whose chunks a task compares before it sends them
+HASHED_BYTES = 1 << 17  # text whose strings a task hashes at a time
 
 CHUNKS = np.dtype([("mark", "<u8"), ("content", "<u8"), ("doc", "<i8"), ("at", "<i4"), ("size", "u1"), ("left", "u1")])
 SENT_CHUNKS = np.dtype([("mark", "<u4"), *((n, CHUNKS[n]) for n in CHUNKS.names[1:])])
@@ -52,8 +53,15 @@ FOUND = "block int, open boolean, data binary"
 
 
 def chunks(data: np.ndarray, offsets: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """The chunks of some documents; ``at`` is the first window's place in its
-    document, ``size`` the number of windows and ``left`` what comes before the mark."""
+    """The chunks of some documents, a few at a time: hashing takes about 50
+    bytes of memory for each byte of text, the chunks found take two."""
+    found = [chunks_at_once(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], ids[a:b]) for a, b in slices(offsets, HASHED_BYTES)]
+    return np.concatenate([*found, np.empty(0, CHUNKS)])
+
+
+def chunks_at_once(data: np.ndarray, offsets: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Chunks of documents that are hashed together; ``at`` is the first window's place
+    in its document, ``size`` the number of windows and ``left`` what comes before the mark."""
     n = len(data) - LENGTH + 1
     if n <= 0:
         return np.empty(0, CHUNKS)

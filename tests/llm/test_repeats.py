@@ -3,7 +3,9 @@
 import hashlib
 import os
 import random
+import tracemalloc
 
+import numpy as np
 import pytest
 
 from hostlens.llm import repeats
@@ -72,3 +74,17 @@ def test_texts_without_any_repeat_stay_whole(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = repeats.remove_repeats(docs).select("row.doc_id", "n_removed", "kept_text").orderBy("doc_id").collect()
     assert [tuple(r) for r in got] == [(i, 0, t) for i, t in enumerate(texts)]
+
+
+def test_chunks_are_found_in_little_memory():
+    """Made-up texts: the same chunks as if all were hashed together, in a few times the texts' size."""
+    r = np.random.default_rng(5)
+    data = r.integers(97, 101, 2 << 20).astype(np.uint8)
+    offsets = np.append(np.arange(0, len(data), 3000), len(data))
+    ids = np.arange(len(offsets) - 1)
+    tracemalloc.start()
+    found = repeats.chunks(data, offsets, ids)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 10 * len(data)
+    assert np.array_equal(found, repeats.chunks_at_once(data, offsets, ids))
